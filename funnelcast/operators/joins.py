@@ -37,9 +37,13 @@ def full_outer_by_left_join(
     return matched.unionByName(right_only, allowMissingColumns=True)
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (for group keys in which NULL is a value)."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    return cond
+    joined = left.join(renamed, cond, how)
+    return joined.drop(*[f"_r_{k}" for k in keys])
