@@ -60,13 +60,24 @@ def blend_facts(
     installs_and_bookings: DataFrame,
     traffic: DataFrame,
     spend: DataFrame,
+    revenue_keys: DataFrame,
 ) -> DataFrame:
-    """One row per joined row of revenue ⟗ installs/bookings (K4) ⟗ traffic (K3) ⟗ spend (K3)."""
+    """One row per joined row of revenue ⟗ installs/bookings (K4) ⟗ traffic (K3) ⟗ spend (K3).
+
+    ``revenue_keys`` are the distinct K4 keys of the revenue rows, taken from an aggregate, so
+    the right-only rows of each step are found against small key tables and the revenue rows
+    flow through each step once, as the preserved side of a left join.
+    """
     r = revenue_side(conversion_revenue)
     b = bookings_side(installs_and_bookings)
-    step1 = full_outer_by_left_join(r, b, K4)
-    step2 = full_outer_by_left_join(step1, traffic.select(*K3, "clicks"), K3)
-    step3 = full_outer_by_left_join(step2, spend.select(*K3, "ad_clicks", "cost"), K3)
+    t = traffic.select(*K3, "clicks")
+    s = spend.select(*K3, "ad_clicks", "cost")
+    r_keys = revenue_keys.select(*K4)
+    step1 = full_outer_by_left_join(r, b, K4, right_key_rows=r_keys)
+    keys1 = r_keys.select(*K3).unionByName(b.select(*K3))
+    step2 = full_outer_by_left_join(step1, t, K3, right_key_rows=keys1)
+    keys2 = keys1.unionByName(t.select(*K3))
+    step3 = full_outer_by_left_join(step2, s, K3, right_key_rows=keys2)
     return step3.select(*BLEND_COLUMNS)
 
 
@@ -91,16 +102,18 @@ def with_copy_counts(df: DataFrame, weight: str) -> DataFrame:
     return out
 
 
-def allocate_fanout(blended: DataFrame) -> DataFrame:
-    """Divide each repeated measure by its number of copies, rounding every share to cents.
+def allocate_fanout(blended: DataFrame, weighted_blended: DataFrame) -> DataFrame:
+    """Divide each repeated measure of the row-level blend by its number of copies.
 
-    Copies are counted on a collapsed table (identical key and measure values summed into a
-    weight) and joined back, so no window ever gathers the rows of one hot key.
+    The copy counts come from the weighted blend of the same facts (a daily-aggregate table):
+    its weights add up to the row counts, so no window ever gathers the rows of one hot key.
     """
     keys = [*K4, *SHARED_MEASURES]
-    collapsed = blended.groupBy(*keys).agg(F.count(F.lit(1)).alias("w"))
-    counts = with_copy_counts(collapsed, "w").select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], *[F.col(f"n_{m}") for m in SHARED_MEASURES]
+    counts = (
+        with_copy_counts(weighted_blended, "w")
+        .groupBy(*keys)
+        .agg(*[F.first(f"n_{m}").alias(f"n_{m}") for m in SHARED_MEASURES])
+        .select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[F.col(f"n_{m}") for m in SHARED_MEASURES])
     )
     cond = None
     for k in keys:

@@ -28,15 +28,23 @@ def full_outer_by_left_join(
 
     Written as ``left LEFT JOIN right`` plus the right rows whose key no left row has. A left
     outer join lets adaptive execution split a hot left key across tasks, which a full outer join
-    cannot; the anti join only needs the distinct left keys, which are pre-aggregated.
+    cannot. ``right_key_rows`` may supply the left side's keys from a smaller table (any rows
+    whose keys include all of the left's), so the anti join does not recompute the left side.
     """
     keys = list(keys)
     matched = left.join(right, on=keys, how="left")
-    left_keys = right_key_rows if right_key_rows is not None else left.select(*keys).distinct()
-    right_only = right.join(left_keys, on=keys, how="left_anti")
+    left_keys = right_key_rows if right_key_rows is not None else left.select(*keys)
+    right_only = right.join(left_keys.where(_all_set(keys)).distinct(), on=keys, how="left_anti")
     return matched.unionByName(right_only, allowMissingColumns=True)
 
 
+def _all_set(keys: Sequence[str]):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (for group keys in which NULL is a value)."""
     keys = list(keys)

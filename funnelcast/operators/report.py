@@ -103,6 +103,16 @@ def finish_report(labelled: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> Da
     )
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate that several branches read, so its inputs are scanned once.
+
+    Uses the session's reliable checkpoint folder; without one the branches recompute it.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 @dataclass
 class ReportFacts:
     """Intermediate facts of the report over one set of feeds.
@@ -172,7 +182,7 @@ class ReportFacts:
                 F.col("install_timestamp").isNull().alias("install_ts_missing"),
                 F.lit(True).alias("has_install"),
             )
-            return self.conversion_groups().join(dev, on="device_id", how="left")
+            return shared(self.conversion_groups().join(dev, on="device_id", how="left"))
 
         return self._once("ag", build)
 
@@ -254,14 +264,16 @@ class ReportFacts:
     def weighted_revenue(self) -> DataFrame:
         return self._once("wr", lambda: blend.weighted_revenue(self.conversion_keys(), self.dedupe_orders()))
 
-    def allocation(self) -> DataFrame:
-        def build():
-            blended = blend.weighted_blend(
+    def weighted_blend(self) -> DataFrame:
+        return self._once(
+            "wb",
+            lambda: blend.weighted_blend(
                 self.weighted_revenue(), self.installs_and_bookings(), self.daily_traffic(), self.daily_ad_spend()
-            )
-            return blend.weighted_allocation(blended)
+            ),
+        )
 
-        return self._once("al", build)
+    def allocation(self) -> DataFrame:
+        return self._once("al", lambda: blend.weighted_allocation(self.weighted_blend()))
 
     def funnel_rollup(self) -> DataFrame:
         return self._once("ru", lambda: funnel_rollup(self.allocation(), self.cfg))

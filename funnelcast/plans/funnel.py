@@ -55,19 +55,21 @@ def _unified(facts: ReportFacts) -> DataFrame:
     return conversions.unify_conversions(attributed, facts.web_conversions(), cfg)
 
 
+def _row_blend(f: ReportFacts) -> DataFrame:
+    return blend.blend_facts(
+        _conversion_revenue(f), f.installs_and_bookings(), f.daily_traffic(), f.daily_ad_spend(), f.weighted_revenue()
+    )
+
+
 def blend_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue rows, installs and bookings, traffic and spend aligned row by row."""
-    f = _facts(spark, data_dir)
-    return blend.blend_facts(_conversion_revenue(f), f.installs_and_bookings(), f.daily_traffic(), f.daily_ad_spend())
+    return _row_blend(_facts(spark, data_dir))
 
 
 def allocate_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blended rows with every repeated measure divided among its copies."""
     f = _facts(spark, data_dir)
-    blended = blend.blend_facts(
-        _conversion_revenue(f), f.installs_and_bookings(), f.daily_traffic(), f.daily_ad_spend()
-    )
-    return blend.allocate_fanout(blended)
+    return blend.allocate_fanout(_row_blend(f), f.weighted_blend())
 
 
 # -- path B: conversions and revenue -----------------------------------------------------------
