@@ -2,8 +2,9 @@
 
 Attribution joins events to a device table that holds one row per device, the device's first
 install. The events side is the large, possibly skewed one (a test phone can hold a big share of
-all rows); it is always the preserved side of a left join, which adaptive execution can split
-across tasks, and the booking paths are reduced per device, day and category before they join.
+all rows): devices with very many events are found first and joined by broadcast of their few
+device rows (``joins.lookup_join``), and the booking paths are reduced per device, day and
+category before they join.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..functions import payload
 from ..functions.dates import day, ts_on_or_after
+from .joins import lookup_join
 
 EVENT_FIELDS = ["device_id", "event_name", "event_datetime", "event_timestamp", "id", "sphere"]
 
@@ -105,7 +107,8 @@ def attribute_events(
     events_fields: DataFrame, first_installs: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Every extracted event with its device's first-install source, platform and status."""
-    return events_fields.join(_device_attribution(first_installs), on="device_id", how="left").select(
+    attributed = lookup_join(events_fields, _device_attribution(first_installs), "device_id", how="left")
+    return attributed.select(
         "device_id",
         "event_datetime",
         "event_timestamp",

@@ -55,3 +55,54 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         cond = c if cond is None else cond & c
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"_r_{k}" for k in keys])
+
+
+# A key holding at least this many fact rows is joined by broadcast instead of by shuffle.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are handled that way; their dimension rows are what is broadcast.
+MAX_HOT_KEYS = 1_000
+
+
+def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
+    """Keys of ``fact`` with at least ``min_rows`` rows, the heaviest first, at most ``limit``.
+
+    Counts are exact and combined map-side; only the (at most ``limit``) keys reach the driver.
+    """
+    heavy = (
+        fact.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= min_rows)
+        .orderBy(F.desc("_n"))
+        .limit(limit)
+    )
+    return [r[0] for r in heavy.collect()]
+
+
+def lookup_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    min_rows: int | None = None,
+) -> DataFrame:
+    """``fact`` joined to ``dim`` (a few rows per key) on ``key``, with hot keys split off.
+
+    A shuffle join sends all rows of one key to one task, so a key holding a large share of the
+    fact (a test phone, a shared order id) would stall the stage. Keys with at least
+    ``min_rows`` rows are found first; their fact rows join a broadcast of their dimension rows
+    (at most ``MAX_HOT_KEYS`` rows, one per key) and stay spread over the fact's partitions,
+    while all other rows take the ordinary shuffle join. Every row is joined either way.
+    """
+    threshold = min_rows if min_rows is not None else int(
+        fact.sparkSession.conf.get("spark.funnelcast.hotKeyRows", str(HOT_KEY_ROWS))
+    )
+    hot = hot_keys(fact, key, threshold)
+    if not hot:
+        return fact.join(dim, on=key, how=how)
+    is_hot = F.col(key).isin(*hot)
+    # The dimension rows of the hot keys are few (a handful per key); their count is checked.
+    hot_dim = bounded_broadcast(dim.where(is_hot), MAX_HOT_KEYS * 100)
+    hot_part = fact.where(is_hot).join(hot_dim, on=key, how=how)
+    rest = fact.where(~is_hot | F.col(key).isNull()).join(dim, on=key, how=how)
+    return hot_part.unionByName(rest)

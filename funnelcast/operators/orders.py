@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..functions.dates import day, ts_on_or_after
-from .joins import bounded_broadcast
+from .joins import bounded_broadcast, lookup_join
 
 SPHERE_LOOKUP_MAX_ROWS = 10_000
 
@@ -113,13 +113,11 @@ def dedupe_orders(economics: DataFrame) -> DataFrame:
 def conversion_revenue(unified: DataFrame, deduped: DataFrame) -> DataFrame:
     """Each conversion with the CRM measures of its order id; fan-out is kept, not corrected.
 
-    The event's category wins over the CRM's. Conversions are the preserved side of the join, so
-    adaptive execution can split an order id that many conversions share.
+    The event's category wins over the CRM's. An order id that very many conversions share (test
+    bookings reuse ids) is joined by broadcast of its CRM rows instead of by shuffle.
     """
-    crm = deduped.select(
-        "id", F.col("sphere").alias("crm_sphere"), *MEASURES
-    )
-    return unified.join(crm, on="id", how="left").select(
+    crm = deduped.select("id", F.col("sphere").alias("crm_sphere"), *MEASURES)
+    return lookup_join(unified, crm, "id", how="left").select(
         "id",
         "date",
         "source",

@@ -89,7 +89,10 @@ def clean_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deduplicated event table as a new version, partitioned by event day."""
     table = VersionedTable(spark, f"{work_dir(spark)}/clean_app_events/{_folder_key(data_dir)}")
     cleaned = merges.clean_app_events(FunnelTables(spark, data_dir).app_events)
-    table.write(cleaned.withColumn("event_day", F.to_date("event_datetime")), partition_by=("event_day",))
+    # Range partitioning on (day, device) gives each task a contiguous run of days, so a day is
+    # written as a few files, while a day larger than one task is still split across tasks.
+    by_day = cleaned.withColumn("event_day", F.to_date("event_datetime")).repartitionByRange("event_day", "device_id")
+    table.write(by_day, partition_by=("event_day",))
     return table.read().select(*merges.EVENT_COLUMNS, "copies")
 
 

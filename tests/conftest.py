@@ -24,6 +24,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.ansi.enabled", "true")
+        # Low enough that the busiest devices and order ids of the samples take the hot-key path.
+        .config("spark.funnelcast.hotKeyRows", "40")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
