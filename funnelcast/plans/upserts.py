@@ -99,51 +99,69 @@ def clean_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Incremental report
 
-DIGEST_SCHEMA = "input string, key string, rows bigint, hash decimal(38,0)"
-
-
-def _digest(df: DataFrame, name: str, key) -> DataFrame:
-    return df.groupBy(key.cast("string").alias("key")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).cast("decimal(38,0)").alias("hash"),
-    ).select(F.lit(name).alias("input"), "key", "rows", "hash")
-
-
-def input_digests(t: FunnelTables) -> DataFrame:
-    """Fingerprints of every feed by the key that decides which report days it feeds."""
+# For each feed, the keys through which its rows reach report days: the day itself, the device
+# (its first install moves all of the device's bookings) or the order id (CRM rows move the
+# revenue of every conversion day of the order).
+FEED_KEYS: dict[str, dict[str, object]] = {
+    "app_events": {"day": lambda: F.to_date("event_datetime")},
+    "tracker_clicks": {"day": lambda: F.to_date("click_datetime")},
+    "web_sessions": {"day": lambda: F.col("date")},
+    "ad_spend": {"day": lambda: F.col("date")},
+    "installs": {"day": lambda: F.to_date("install_datetime"), "device": lambda: F.col("device_id")},
+    "crm_orders": {"id": lambda: F.col("id")},
+    "spheres": {"all": lambda: F.lit("all")},
+}
+FILES_SCHEMA = "input string, path string, length bigint, mtime bigint"
+KEYS_SCHEMA = "input string, path string, kind string, key string"
+
+
+def _plain_path(path: str) -> str:
+    """A file path without scheme or authority, so listings and row lineage compare equal."""
+    import re
+    from urllib.parse import unquote
+
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", unquote(path))
+
+
+def file_listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """Data files of every feed as a DataFrame, and a map from plain path to readable path."""
+    from ..sources.store import list_data_files
+    from ..sources.tables import table_path
+
+    rows, readable = [], {}
+    for name in FEED_KEYS:
+        for path, length, mtime in list_data_files(spark, table_path(data_dir, name)):
+            rows.append((name, _plain_path(path), length, mtime))
+            readable[_plain_path(path)] = path
+    return spark.createDataFrame(rows, FILES_SCHEMA), readable
+
+
+def file_keys(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """Distinct (file, kind, key) of the rows in ``paths`` of feed ``name``."""
+    if not paths:
+        return spark.createDataFrame([], KEYS_SCHEMA)
+    plain = F.regexp_replace(F.url_decode(F.input_file_name()), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(*paths).withColumn("_file", plain)
     parts = [
-        _digest(t.app_events, "app_events", F.to_date("event_datetime")),
-        _digest(t.tracker_clicks, "tracker_clicks", F.to_date("click_datetime")),
-        _digest(t.web_sessions, "web_sessions", F.col("date")),
-        _digest(t.ad_spend, "ad_spend", F.col("date")),
-        _digest(t.installs, "installs_day", F.to_date("install_datetime")),
-        _digest(t.installs, "installs_device", F.col("device_id")),
-        _digest(t.crm_orders, "crm_orders", F.col("id")),
-        _digest(t.spheres, "spheres", F.lit("all")),
+        rows.select(F.lit(name).alias("input"), F.col("_file").alias("path"), F.lit(kind).alias("kind"), expr().cast("string").alias("key"))
+        for kind, expr in FEED_KEYS[name].items()
     ]
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def changed_days(t: FunnelTables, current: DataFrame, previous: DataFrame, cfg) -> list | None:
-    """Report days whose inputs changed; ``None`` when every day must be rebuilt."""
-    prev = previous.select("input", "key", F.col("rows").alias("p_rows"), F.col("hash").alias("p_hash"))
-    both = current.join(prev, on=["input", "key"], how="full")
-    changed = both.where(~F.col("rows").eqNullSafe(F.col("p_rows")) | ~F.col("hash").eqNullSafe(F.col("p_hash")))
-    changed = changed.select("input", "key")
-    if changed.where(F.col("input") == "spheres").limit(1).count():
-        return None
-    day_inputs = ["app_events", "tracker_clicks", "web_sessions", "ad_spend", "installs_day"]
-    days = changed.where(F.col("input").isin(*day_inputs) & F.col("key").isNotNull()).select(
-        F.to_date("key").alias("date")
-    )
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.distinct()
+
+
+def affected_days(t: FunnelTables, changed_keys: DataFrame, cfg) -> list | None:
+    """Report days reached by changed keys; ``None`` when every day must be rebuilt."""
     from ..operators import attribution
 
+    if changed_keys.where(F.col("kind") == "all").limit(1).count():
+        return None
+    days = changed_keys.where(F.col("kind") == "day").select(F.to_date("key").alias("date"))
+    devices = changed_keys.where(F.col("kind") == "device").select(F.col("key").alias("device_id")).distinct()
+    ids = changed_keys.where(F.col("kind") == "id").select(F.col("key").alias("id")).distinct()
     conv = attribution.conversion_events(t.app_events, cfg).select("device_id", "id", F.to_date("event_datetime").alias("date"))
-    devices = changed.where(F.col("input") == "installs_device").select(F.col("key").alias("device_id"))
-    ids = changed.where(F.col("input") == "crm_orders").select(F.col("key").alias("id"))
     dev_days = conv.join(devices, on="device_id", how="left_semi").select("date")
     id_days = conv.join(ids, on="id", how="left_semi").select("date")
     web_days = t.web_sessions.join(ids, on="id", how="left_semi").select("date")
@@ -152,46 +170,84 @@ def changed_days(t: FunnelTables, current: DataFrame, previous: DataFrame, cfg)
     return sorted(r["date"] for r in all_days.collect() if r["date"] is not None)
 
 
+def _day_filter(col, days: list):
+    """``col`` (a date or timestamp) falls on one of ``days``, as ranges that reach the scan."""
+    import datetime as _dt
+
+    cond = F.lit(False)
+    for d in days:
+        lo = F.lit(d).cast("timestamp_ntz")
+        hi = F.lit(d + _dt.timedelta(days=1)).cast("timestamp_ntz")
+        cond = cond | ((col >= lo) & (col < hi))
+    return cond
+
+
 def refresh_report(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """Bring the report table under ``state_dir`` up to date with the feeds of ``data_dir``.
 
-    Digests of the previous run show which feed rows were added or changed; only report days
-    they feed are recomputed, the other days are carried over. The digests and the report are
-    written as the same version number, and only a version present in both counts, so a run
-    stopped at any point is simply redone.
+    The feeds' files are listed and compared with the listing of the last committed run: only
+    new, changed and removed files are read, to collect the days, devices and order ids they
+    touch (removed and changed files through the key index kept from earlier runs). Only report
+    days reached by those keys are recomputed, from the rows of those days; the other days are
+    carried over. The listing, the key index and the report are written under one version number
+    and a version counts only when all three are complete, so a run stopped at any point is
+    simply redone by the next one.
     """
     cfg = job_config(spark)
     t = FunnelTables(spark, data_dir)
-    digests = VersionedTable(spark, f"{state_dir}/digests")
-    report = VersionedTable(spark, f"{state_dir}/report")
-    committed = sorted(set(digests._versions()) & set(report._versions()))
-    current = input_digests(t)
-    days = None
+    files_t = VersionedTable(spark, f"{state_dir}/files")
+    keys_t = VersionedTable(spark, f"{state_dir}/keys")
+    report_t = VersionedTable(spark, f"{state_dir}/report")
+    committed = sorted(set(files_t._versions()) & set(keys_t._versions()) & set(report_t._versions()))
+    listing, readable = file_listing(spark, data_dir)
+    current = {(r["input"], r["path"]): (r["length"], r["mtime"]) for r in listing.collect()}
+
     if committed:
-        days = changed_days(t, current, digests.read(committed[-1]), cfg)
+        prev_files = {(r["input"], r["path"]): (r["length"], r["mtime"]) for r in files_t.read(committed[-1]).collect()}
+        prev_keys = keys_t.read(committed[-1])
+    else:
+        prev_files, prev_keys = {}, spark.createDataFrame([], KEYS_SCHEMA)
+    fresh_files = [k for k, v in current.items() if prev_files.get(k) != v]
+    gone_files = [k for k, v in prev_files.items() if current.get(k) != v]
+
+    new_keys = None
+    for name in FEED_KEYS:
+        part = file_keys(spark, name, [readable[p] for (i, p) in fresh_files if i == name])
+        new_keys = part if new_keys is None else new_keys.unionByName(part)
+    gone = spark.createDataFrame([(i, p) for i, p in gone_files], "input string, path string")
+    old_keys_of_gone = prev_keys.join(gone, on=["input", "path"], how="left_semi")
+    kept_keys = prev_keys.join(gone, on=["input", "path"], how="left_anti")
+
+    days = None if not committed else affected_days(t, new_keys.unionByName(old_keys_of_gone), cfg)
     if days is None:
         fresh = ReportFacts(t, cfg, report_window=True).funnel_report()
     else:
-        day_set = [F.lit(d) for d in days]
-        in_days = (lambda c: c.isin(*day_set)) if days else (lambda c: F.lit(False))
         frames = {
-            "app_events": t.app_events.where(in_days(F.to_date("event_datetime"))),
-            "tracker_clicks": t.tracker_clicks.where(in_days(F.to_date("click_datetime"))),
-            "web_sessions": t.web_sessions.where(in_days(F.col("date"))),
-            "ad_spend": t.ad_spend.where(in_days(F.col("date"))),
+            "app_events": t.app_events.where(_day_filter(F.col("event_datetime"), days)),
+            "tracker_clicks": t.tracker_clicks.where(_day_filter(F.col("click_datetime"), days)),
+            "web_sessions": t.web_sessions.where(F.col("date").isin(*[F.lit(d) for d in days]) if days else F.lit(False)),
+            "ad_spend": t.ad_spend.where(F.col("date").isin(*[F.lit(d) for d in days]) if days else F.lit(False)),
             "installs": t.installs,
             "crm_orders": t.crm_orders,
             "spheres": t.spheres,
         }
-        recomputed = ReportFacts(tables_from_frames(spark, **frames), cfg, report_window=True).funnel_report()
-        recomputed = recomputed.where(in_days(F.col("date")))
-        kept = report.read(committed[-1]).where(~in_days(F.col("date")))
-        fresh = kept.unionByName(recomputed)
-    names = [int(n[2:]) for n in digests._fs.children(digests.path) + report._fs.children(report.path) if n.startswith("v=")]
+        in_days = F.col("date").isin(*[F.lit(d) for d in days]) if days else F.lit(False)
+        recomputed = ReportFacts(tables_from_frames(spark, **frames), cfg, report_window=True).funnel_report().where(in_days)
+        fresh = report_t.read(committed[-1]).where(~in_days).unionByName(recomputed)
+
+    names = [
+        int(n[2:])
+        for tbl in (files_t, keys_t, report_t)
+        for n in tbl._fs.children(tbl.path)
+        if n.startswith("v=")
+    ]
     version = (max(names) + 1) if names else 1
-    current.write.mode("errorifexists").parquet(digests.version_path(version))
-    fresh.write.mode("errorifexists").parquet(report.version_path(version))
-    return report.read(version)
+    listing.write.mode("errorifexists").parquet(files_t.version_path(version))
+    kept_keys.unionByName(new_keys).write.mode("errorifexists").parquet(keys_t.version_path(version))
+    fresh.write.mode("errorifexists").parquet(report_t.version_path(version))
+    changes = spark.createDataFrame([(d,) for d in (days or [])], "date date")
+    changes.write.mode("errorifexists").parquet(f"{state_dir}/recomputed_days/v={version:010d}")
+    return report_t.read(version)
 
 
 def funnel_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,24 @@ class _Fs:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
+    def data_files(self, path: str) -> list[tuple[str, int, int]]:
+        """(path, length, modification time) of every data file under ``path``, recursively.
+
+        Names starting with ``_`` or ``.`` (commit markers, checksums) are skipped.
+        """
+        fs, p = self._path(path)
+        if not fs.exists(p):
+            return []
+        out = []
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            q = st.getPath()
+            if str(q.getName()).startswith(("_", ".")):
+                continue
+            out.append((str(q.toUri().toString()), int(st.getLen()), int(st.getModificationTime())))
+        return sorted(out)
+
     def children(self, path: str) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):
@@ -42,6 +60,11 @@ class _Fs:
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of the data files under ``path`` (a file or folder)."""
+    return _Fs(spark).data_files(path)
+
+
 class VersionedTable:
     """A table under ``path`` replaced by writing numbered versions."""
 

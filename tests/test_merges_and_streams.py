@@ -107,34 +107,67 @@ def test_streamed_crm_state_equals_merge(spark, sf001):
     same(got, merges.crm_order_state(merges.crm_batch(crm).distinct()))
 
 
+def _copy_feeds_as_folders(src_dir: str) -> str:
+    folder = scratch()
+    for name in SCHEMAS:
+        os.makedirs(f"{folder}/{name}")
+        pq.write_table(pq.read_table(f"{src_dir}/{name}.parquet"), f"{folder}/{name}/part-0.parquet")
+    return folder
+
+
+def _recomputed_days(state: str) -> list:
+    import glob
+
+    latest = sorted(glob.glob(f"{state}/recomputed_days/v=*"))[-1]
+    return sorted(pq.read_table(latest).column("date").to_pylist())
+
+
 def test_incremental_report_follows_changed_inputs(spark, sf0001):
-    state = scratch()
-    first = upserts.refresh_report(spark, sf0001, state)
-    full = ReportFacts(FunnelTables(spark, sf0001), upserts.job_config(spark), report_window=True).funnel_report()
-    same(first, full)
+    import pyarrow as pa
 
-    # Late and corrected rows: a copy of the feeds where one CRM order changes value and one
-    # day of clicks doubles.
-    changed = scratch()
-    for name in SCHEMAS:
-        t = pq.read_table(f"{sf0001}/{name}.parquet")
-        if name == "tracker_clicks":
-            import pyarrow as pa
-
-            extra = t.slice(0, 20)
-            t = pa.concat_tables([t, extra])
-        if name == "crm_orders":
-            df = t.to_pandas()
-            df.loc[df.index[:5], "total"] = df.loc[df.index[:5], "total"].map(lambda v: None if v is None else v * 2)
-            import pyarrow as pa
-
-            t = pa.Table.from_pandas(df, schema=t.schema, preserve_index=False)
-        pq.write_table(t, f"{changed}/{name}.parquet")
-    second = upserts.refresh_report(spark, changed, state)
-    full2 = ReportFacts(FunnelTables(spark, changed), upserts.job_config(spark), report_window=True).funnel_report()
-    same(second, full2)
-    # Running again with nothing new leaves the table as it is.
-    same(upserts.refresh_report(spark, changed, state), full2)
+    feeds = _copy_feeds_as_folders(sf0001)
+    state = scratch()
+    cfg = upserts.job_config(spark)
+
+    def full():
+        return ReportFacts(FunnelTables(spark, feeds), cfg, report_window=True).funnel_report()
+
+    same(upserts.refresh_report(spark, feeds, state), full())
+
+    # Nothing new: no day is recomputed and the table stays the same.
+    same(upserts.refresh_report(spark, feeds, state), full())
+    assert _recomputed_days(state) == []
+
+    # Late clicks for one day arrive as a new file (made-up copies of existing rows).
+    clicks = pq.read_table(f"{feeds}/tracker_clicks/part-0.parquet").to_pandas()
+    late_day = clicks["click_datetime"].dropna().dt.date.min()
+    late = clicks[clicks["click_datetime"].dt.date == late_day]
+    pq.write_table(pa.Table.from_pandas(late, preserve_index=False), f"{feeds}/tracker_clicks/part-1.parquet")
+    same(upserts.refresh_report(spark, feeds, state), full())
+    assert _recomputed_days(state) == [late_day]
+
+    # A corrected CRM file replaces the old one: some orders change value.
+    crm = pq.read_table(f"{feeds}/crm_orders/part-0.parquet")
+    df = crm.to_pandas()
+    df.loc[df.index[:10], "total"] = df.loc[df.index[:10], "total"].map(lambda v: None if v is None else v * 2)
+    pq.write_table(pa.Table.from_pandas(df, schema=crm.schema, preserve_index=False), f"{feeds}/crm_orders/part-1.parquet")
+    os.remove(f"{feeds}/crm_orders/part-0.parquet")
+    same(upserts.refresh_report(spark, feeds, state), full())
+
+    # A new install moves its device's bookings to another source.
+    inst = pq.read_table(f"{feeds}/installs/part-0.parquet").to_pandas()
+    extra = inst.head(3).copy()
+    extra["install_datetime"] = extra["install_datetime"] - pd_offset(400)
+    extra["install_timestamp"] = extra["install_timestamp"] - 400 * 86400
+    extra["tracker_name"] = "Zalomir site"
+    pq.write_table(pa.Table.from_pandas(extra, schema=pq.read_table(f"{feeds}/installs/part-0.parquet").schema, preserve_index=False), f"{feeds}/installs/part-1.parquet")
+    same(upserts.refresh_report(spark, feeds, state), full())
+
+
+def pd_offset(days: int):
+    import pandas as pd
+
+    return pd.Timedelta(days=days)
 
 
 @pytest.mark.parametrize("column", ["device_id"])
