@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..functions import payload
 from ..functions.dates import day, first_of_month, monday_of_week
+from .joins import hot_key_rows, hot_keys, lookup_join
 from .sequencing import lag_and_running_sum
 
 SESSION_GAP_SECONDS = 1800
@@ -78,9 +79,17 @@ def app_step_funnel(app_events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -
         .groupBy("device_id", "date")
         .agg(F.min("event_datetime").alias("t1"))
     )
-    starts = ev.where(F.col("event_name") == F.lit(BOOKING_START_EVENT)).select("device_id", "date", "event_datetime").distinct()
+    device_day = F.concat_ws("|", F.col("device_id"), F.col("date").cast("string"))
+    starts = (
+        ev.where(F.col("event_name") == F.lit(BOOKING_START_EVENT))
+        .select("device_id", "date", "event_datetime")
+        .distinct()
+        .withColumn("_dd", device_day)
+    )
+    firsts = step1.select(device_day.alias("_dd"), "t1")
+    # A device-day with very many booking starts (a test phone) is joined by broadcast.
     step2 = (
-        starts.join(step1, on=["device_id", "date"], how="inner")
+        lookup_join(starts, firsts, "_dd", how="inner")
         .where(F.col("event_datetime") >= F.col("t1"))
         .groupBy("device_id", "date")
         .agg(F.min("event_datetime").alias("t2"))
@@ -133,10 +142,19 @@ def shared_order_device_components(links: DataFrame, max_rounds: int = 50) -> Da
     """
     edges = links.select("device_id", "id").distinct().checkpoint()
     labels = edges.select("device_id").distinct().select("device_id", F.col("device_id").alias("label"))
+    # Devices with very many orders and orders on very many devices are found once; every
+    # round joins them by broadcast of their labels.
+    threshold = hot_key_rows(edges)
+    hot_devices = hot_keys(edges, "device_id", threshold)
+    hot_orders = hot_keys(edges, "id", threshold)
     for _ in range(max_rounds):
-        per_order = edges.join(labels, on="device_id").groupBy("id").agg(F.min("label").alias("olabel"))
+        per_order = (
+            lookup_join(edges, labels, "device_id", how="inner", hot=hot_devices)
+            .groupBy("id")
+            .agg(F.min("label").alias("olabel"))
+        )
         new = (
-            edges.join(per_order, on="id")
+            lookup_join(edges, per_order, "id", how="inner", hot=hot_orders)
             .groupBy("device_id")
             .agg(F.min("olabel").alias("label"))
             .checkpoint()

@@ -63,6 +63,11 @@ HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 1_000
 
 
+def hot_key_rows(df: DataFrame) -> int:
+    """The session's hot-key threshold (``spark.funnelcast.hotKeyRows``)."""
+    return int(df.sparkSession.conf.get("spark.funnelcast.hotKeyRows", str(HOT_KEY_ROWS)))
+
+
 def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
     """Keys of ``fact`` with at least ``min_rows`` rows, the heaviest first, at most ``limit``.
 
@@ -85,6 +90,7 @@ def lookup_join(
     key: str,
     how: str = "left",
     min_rows: int | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """``fact`` joined to ``dim`` (a few rows per key) on ``key``, with hot keys split off.
 
@@ -93,11 +99,10 @@ def lookup_join(
     ``min_rows`` rows are found first; their fact rows join a broadcast of their dimension rows
     (at most ``MAX_HOT_KEYS`` rows, one per key) and stay spread over the fact's partitions,
     while all other rows take the ordinary shuffle join. Every row is joined either way.
+    ``hot`` may pass keys found earlier (for joins repeated inside a loop).
     """
-    threshold = min_rows if min_rows is not None else int(
-        fact.sparkSession.conf.get("spark.funnelcast.hotKeyRows", str(HOT_KEY_ROWS))
-    )
-    hot = hot_keys(fact, key, threshold)
+    if hot is None:
+        hot = hot_keys(fact, key, hot_key_rows(fact) if min_rows is None else min_rows)
     if not hot:
         return fact.join(dim, on=key, how=how)
     is_hot = F.col(key).isin(*hot)
