@@ -298,6 +298,24 @@ def statements_for(cfg: FunnelConfig) -> dict[str, str]:
                             CAST(sum(installs) AS BIGINT) AS installs, CAST(sum(bookings) AS BIGINT) AS bookings,
                             CAST(sum(closed) AS BIGINT) AS closed, CAST(sum(closed_total) AS BIGINT) AS closed_total,
                             CAST(sum(commission) AS BIGINT) AS commission FROM rep GROUP BY 1, 2, 3)""",
+        "weekly_channel_report": with_report
+        + """, wk AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week, source, ad_no_ad, ad_category,
+                  CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(ad_clicks) AS BIGINT) AS ad_clicks,
+                  CAST(sum(installs) AS BIGINT) AS installs, CAST(sum(bookings) AS BIGINT) AS bookings,
+                  CAST(sum(cost) AS BIGINT) AS cost, CAST(sum(closed) AS BIGINT) AS closed,
+                  CAST(sum(closed_total) AS BIGINT) AS closed_total, CAST(sum(commission) AS BIGINT) AS commission
+                  FROM rep GROUP BY 1, 2, 3, 4)
+               SELECT a.*, CASE WHEN a.bookings = 0 THEN NULL ELSE a.cost / a.bookings END AS cost_per_booking,
+                      CAST(coalesce(b.bookings, 0) AS BIGINT) AS bookings_prev_week,
+                      CAST(a.bookings - coalesce(b.bookings, 0) AS BIGINT) AS bookings_change
+               FROM wk a LEFT JOIN wk b ON b.week + 7 = a.week AND b.source IS NOT DISTINCT FROM a.source
+                    AND b.ad_no_ad IS NOT DISTINCT FROM a.ad_no_ad AND b.ad_category IS NOT DISTINCT FROM a.ad_category""",
+        "spend_without_traffic": s(
+            f"""SELECT s.date, s.source, s.ad_category, s.ad_clicks, s.cost FROM ds s
+               WHERE s.date < {asof} AND NOT EXISTS (
+                 SELECT 1 FROM j2 x WHERE x.date = s.date AND x.source = s.source AND x.ad_category = s.ad_category)""",
+            "ds", "j2",
+        ),
         "first_install_upsert": f"""WITH d AS (SELECT DISTINCT device_id, install_timestamp, install_datetime, tracker_name
                   FROM installs WHERE device_id IS NOT NULL AND CAST(install_datetime AS DATE) >= {hs}),
                 r AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY install_timestamp ASC NULLS LAST,
@@ -379,3 +397,5 @@ FIRST_INSTALL_UPSERT_SQL = _DEFAULT["first_install_upsert"]
 CRM_ORDER_STATE_UPSERT_SQL = _DEFAULT["crm_order_state_upsert"]
 CLEAN_APP_EVENTS_SQL = _DEFAULT["clean_app_events"]
 RAW_INPUT_LOAD_SQL = _DEFAULT["raw_input_load"]
+WEEKLY_CHANNEL_REPORT_SQL = _DEFAULT["weekly_channel_report"]
+SPEND_WITHOUT_TRAFFIC_SQL = _DEFAULT["spend_without_traffic"]

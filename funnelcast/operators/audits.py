@@ -571,3 +571,51 @@ def booking_rows_any_date(app_events: DataFrame, cfg: FunnelConfig = DEFAULT_CON
         "event_receive_datetime",
         payload.order_id("event_json").alias("id"),
     ).where(payload.is_valid_id("id", cfg.max_invalid_id_length))
+
+
+def weekly_channel_report(report: DataFrame) -> DataFrame:
+    """The daily report rolled up to Monday-started weeks per source label, paid flag and platform.
+
+    Adds cost per booking and the change in bookings against the previous calendar week of the
+    same channel (a missing week counts as 0 bookings).
+    """
+    from ..functions.dates import monday_of_week
+
+    keys = ["source", "ad_no_ad", "ad_category"]
+    measures = ["clicks", "ad_clicks", "installs", "bookings", "cost", "closed", "closed_total", "commission"]
+    weekly = report.groupBy(monday_of_week("date").alias("week"), *keys).agg(
+        *[F.sum(m).cast("bigint").alias(m) for m in measures]
+    )
+    prev = weekly.select(
+        *[F.col(k).alias(f"p_{k}") for k in keys],
+        F.date_add("week", 7).alias("p_week"),
+        F.col("bookings").alias("bookings_prev_week"),
+    )
+    cond = F.col("week") == F.col("p_week")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"p_{k}"))
+    joined = weekly.join(prev, cond, "left")
+    return joined.select(
+        "week",
+        *keys,
+        *measures,
+        F.when(F.col("bookings") == 0, F.lit(None))
+        .otherwise(F.col("cost").cast("double") / F.col("bookings").cast("double"))
+        .alias("cost_per_booking"),
+        F.coalesce(F.col("bookings_prev_week"), F.lit(0)).cast("bigint").alias("bookings_prev_week"),
+        (F.col("bookings") - F.coalesce(F.col("bookings_prev_week"), F.lit(0))).cast("bigint").alias("bookings_change"),
+    )
+
+
+def spend_without_traffic(spend: DataFrame, *fact_keys: DataFrame) -> DataFrame:
+    """Daily spend whose (day, source, platform) meets no traffic, install, booking or revenue.
+
+    Such spend lands on report rows of its own; it usually means an ad cabinet's source code or
+    campaign platform never matches a tracker or UTM rule.
+    """
+    k3 = ["date", "source", "ad_category"]
+    keys = None
+    for df in fact_keys:
+        part = df.select(*k3).where(F.col("date").isNotNull() & F.col("source").isNotNull() & F.col("ad_category").isNotNull())
+        keys = part if keys is None else keys.unionByName(part)
+    return spend.join(keys.distinct(), on=k3, how="left_anti").select(*k3, "ad_clicks", "cost")

@@ -189,3 +189,19 @@ def order_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids whose conversions meet several CRM rows."""
     f = _facts(spark, data_dir)
     return audits.order_fanout_audit(_unified(f), f.dedupe_orders())
+
+
+def weekly_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly funnel per source label, paid flag and platform, with week-over-week bookings."""
+    return audits.weekly_channel_report(_facts(spark, data_dir, report_window=True).funnel_report())
+
+
+def spend_without_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report-window spend that no traffic, install, booking or revenue row shares a key with."""
+    f = _facts(spark, data_dir, report_window=True)
+    return audits.spend_without_traffic(
+        f.daily_ad_spend().where(F.col("date") < F.lit(f.cfg.resolved_as_of())),
+        f.daily_traffic(),
+        f.installs_and_bookings(),
+        f.weighted_revenue(),
+    )

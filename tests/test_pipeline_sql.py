@@ -27,7 +27,8 @@ JOBS = {
         "channel_efficiency", "payload_parse_audit", "duplicate_event_audit", "late_event_arrivals",
         "conversion_name_lookalikes", "spend_duplicates", "top_event_devices", "shared_order_ids",
         "daily_event_volume", "crm_status_transitions", "daily_distinct_devices", "cancellation_rate_by_source",
-        "sphere_mismatch_audit", "booking_restatement", "order_fanout_audit",
+        "sphere_mismatch_audit", "booking_restatement", "order_fanout_audit", "weekly_channel_report",
+        "spend_without_traffic",
     ]},
     **{n: getattr(analytics, n) for n in [
         "app_sessions", "app_step_funnel", "install_cohort_retention", "shared_order_device_components",
