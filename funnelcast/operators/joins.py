@@ -68,17 +68,32 @@ def hot_key_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.funnelcast.hotKeyRows", str(HOT_KEY_ROWS)))
 
 
-def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
-    """Keys of ``fact`` with at least ``min_rows`` rows, the heaviest first, at most ``limit``.
+# Share of fact rows looked at to find hot keys (``spark.funnelcast.hotKeySampleFraction``).
+HOT_KEY_SAMPLE = 0.01
 
-    Counts are exact and combined map-side; only the (at most ``limit``) keys reach the driver.
+
+def hot_keys(
+    fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS, fraction: float | None = None
+) -> list:
+    """Keys of ``fact`` holding about ``min_rows`` rows or more, the heaviest first, at most ``limit``.
+
+    Keys are counted on a fixed-seed sample of ``fraction`` of the rows: counting every key of a
+    very large fact would shuffle nearly the whole key column, because partial aggregation barely
+    reduces a high-cardinality key. The list only chooses how rows are joined, never which rows
+    are joined, so a key missed or added by the sample changes the plan, not the result. Only the
+    (at most ``limit``) keys reach the driver.
     """
+    if fraction is None:
+        fraction = float(fact.sparkSession.conf.get("spark.funnelcast.hotKeySampleFraction", str(HOT_KEY_SAMPLE)))
+    rows = fact.where(F.col(key).isNotNull())
+    if fraction < 1.0:
+        rows = rows.sample(withReplacement=False, fraction=fraction, seed=17)
+    cut = max(1, int(min_rows * fraction))
     heavy = (
-        fact.where(F.col(key).isNotNull())
-        .groupBy(key)
+        rows.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_rows)
-        .orderBy(F.desc("_n"))
+        .where(F.col("_n") >= cut)
+        .orderBy(F.desc("_n"), F.asc(key))
         .limit(limit)
     )
     return [r[0] for r in heavy.collect()]

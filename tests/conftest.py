@@ -26,6 +26,7 @@ def spark():
         .config("spark.sql.ansi.enabled", "true")
         # Low enough that the busiest devices and order ids of the samples take the hot-key path.
         .config("spark.funnelcast.hotKeyRows", "40")
+        .config("spark.funnelcast.hotKeySampleFraction", "1.0")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

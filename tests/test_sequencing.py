@@ -70,7 +70,7 @@ def test_lookup_join_with_hot_keys_equals_plain_join(spark):
     rows = [("hot", i) for i in range(500)] + [(f"k{i % 20}", i) for i in range(200)] + [(None, 1), ("nodim", 2)]
     fact = spark.createDataFrame(rows, "k string, v long")
     dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(20)], "k string, label string")
-    assert hot_keys(fact, "k", 100) == ["hot"]
+    assert hot_keys(fact, "k", 100, fraction=1.0) == ["hot"]
     split = lookup_join(fact, dim, "k", how="left", min_rows=100)
     plain = fact.join(dim, on="k", how="left")
     assert rows_of_spark(split.select(*plain.columns))[1] == rows_of_spark(plain)[1]
