@@ -114,8 +114,11 @@ def lookup_join(
     ``min_rows`` rows are found first; their fact rows join a broadcast of their dimension rows
     (at most ``MAX_HOT_KEYS`` rows, one per key) and stay spread over the fact's partitions,
     while all other rows take the ordinary shuffle join. Every row is joined either way.
-    ``hot`` may pass keys found earlier (for joins repeated inside a loop).
+    ``hot`` may pass keys found earlier (for joins repeated inside a loop). A streaming fact is
+    joined plainly: each micro-batch is small, and counting keys would need a query of its own.
     """
+    if fact.isStreaming:
+        return fact.join(dim, on=key, how=how)
     if hot is None:
         hot = hot_keys(fact, key, hot_key_rows(fact) if min_rows is None else min_rows)
     if not hot:

@@ -39,10 +39,18 @@ JOBS = {
     ]},
     "streaming_daily_app_clicks": streams.streaming_daily_app_clicks,
     "streaming_late_arrivals": streams.streaming_late_arrivals,
+    "streaming_app_bookings": streams.streaming_app_bookings,
+    "streaming_event_attribution": streams.streaming_event_attribution,
+    "streaming_crm_order_state": streams.streaming_crm_order_state,
+    "funnel_report_incremental": upserts.funnel_report_incremental,
 }
 SQL_NAME = {
     "streaming_daily_app_clicks": "daily_app_clicks",
     "streaming_late_arrivals": "late_event_arrivals",
+    "streaming_app_bookings": "app_bookings",
+    "streaming_event_attribution": "attribute_events",
+    "streaming_crm_order_state": "crm_order_state_upsert",
+    "funnel_report_incremental": "funnel_report",
 }
 
 
