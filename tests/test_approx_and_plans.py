@@ -145,3 +145,25 @@ def test_null_profile_counts(spark, sf001):
 def test_lookalikes_exclude_the_exact_name(spark, sf001):
     names = [r["event_name"] for r in audits.conversion_name_lookalikes(FunnelTables(spark, sf001).app_events).collect()]
     assert "Бронирование успешно выполнено" not in names
+
+
+BATCH_MODULES = ("funnel", "audits", "analytics")
+
+
+def _batch_jobs():
+    import importlib
+    import inspect
+
+    for mod_name in BATCH_MODULES:
+        mod = importlib.import_module(f"funnelcast.plans.{mod_name}")
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == mod.__name__ and not name.startswith("_") and params == ["spark", "data_dir"]:
+                yield f"{mod_name}.{name}", fn
+
+
+@pytest.mark.parametrize("name,job", list(_batch_jobs()), ids=lambda x: x if isinstance(x, str) else "")
+def test_no_python_rows_or_cross_products(spark, sf0001, name, job):
+    plan = _plan(job(spark, sf0001))
+    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert banned not in plan, f"{name}: {banned}"
