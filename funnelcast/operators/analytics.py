@@ -15,7 +15,7 @@ from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..functions import payload
 from ..functions.dates import day, first_of_month, monday_of_week
 from .joins import hot_key_rows, hot_keys, lookup_join
-from .sequencing import lag_and_running_sum
+from .sequencing import session_numbers
 
 SESSION_GAP_SECONDS = 1800
 VENUE_SCREEN_EVENT = "Открыт экран площадки"
@@ -31,30 +31,15 @@ def is_valid_booking_event(cfg: FunnelConfig = DEFAULT_CONFIG):
 def app_sessions(app_events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per day of session start: a gap over ``gap_seconds`` starts a new session.
 
-    Rows are first reduced per (device, event time); a session is then numbered by a running
-    count of session starts inside the device, computed with block scans.
+    Rows are first reduced per (device, event time); sessions are then numbered inside each
+    device with one block scan (``sequencing.session_numbers``).
     """
     moments = (
         app_events.where(F.col("device_id").isNotNull())
         .groupBy("device_id", "event_datetime")
         .agg(F.count(F.lit(1)).alias("n"), F.max(is_valid_booking_event(cfg)).alias("b"))
     )
-    with_prev = lag_and_running_sum(
-        moments, ["device_id"], [F.col("event_datetime").asc()], lag_of="event_datetime", lag_name="prev_t"
-    )
-    starts = with_prev.withColumn(
-        "start",
-        F.col("prev_t").isNull()
-        | (F.timestamp_diff("SECOND", F.col("prev_t"), F.col("event_datetime")) > F.lit(gap_seconds)),
-    )
-    numbered = lag_and_running_sum(
-        starts,
-        ["device_id"],
-        [F.col("event_datetime").asc()],
-        lag_of="event_datetime",
-        sum_of=F.col("start").cast("bigint"),
-        sum_name="session_no",
-    )
+    numbered = session_numbers(moments, ["device_id"], "event_datetime", gap_seconds)
     sessions = numbered.groupBy("device_id", "session_no").agg(
         F.min("event_datetime").alias("start_t"), F.sum("n").alias("events"), F.max("b").alias("booking")
     )

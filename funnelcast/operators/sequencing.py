@@ -115,3 +115,48 @@ def lag_and_running_sum(
     if sum_of is not None:
         out.append((F.col("_run") + F.col("_carry")).alias(sum_name))
     return joined.select(*out)
+
+
+def session_numbers(
+    df: DataFrame,
+    group: Sequence[str],
+    time_col: str,
+    gap_seconds: int,
+    name: str = "session_no",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ...: a new session starts at a group's first row and after every gap
+    of more than ``gap_seconds`` between consecutive rows in time order.
+
+    One block scan: inside a block, starts are known for every row but the first, whose start
+    depends on the last row of the group's previous block; a table of one row per (group, block)
+    settles those first rows and carries the session count across blocks.
+    """
+    group = list(group)
+    t = F.col(time_col)
+    tagged = _blocks(df, group, [t.asc()], partitions)
+    in_block = Window.partitionBy(*group, "_pid").orderBy("_pos")
+    gap = F.timestamp_diff("SECOND", F.lag(time_col).over(in_block), t)
+    local = tagged.withColumn("_isfirst", F.row_number().over(in_block) == F.lit(1)).withColumn(
+        "_start", F.when(F.col("_isfirst"), F.lit(0)).otherwise((gap > F.lit(gap_seconds)).cast("int"))
+    )
+    local = local.withColumn("_run", F.sum("_start").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = local.groupBy(*group, "_pid").agg(
+        F.min(time_col).alias("_first_t"), F.max(time_col).alias("_last_t"), F.sum("_start").alias("_inner")
+    )
+    per_group = Window.partitionBy(*group).orderBy("_pid")
+    prev_last = F.lag("_last_t").over(per_group)
+    spans = spans.withColumn(
+        "_first_start",
+        (prev_last.isNull() | (F.timestamp_diff("SECOND", prev_last, F.col("_first_t")) > F.lit(gap_seconds))).cast("int"),
+    )
+    spans = spans.withColumn(
+        "_carry",
+        F.coalesce(
+            F.sum(F.col("_inner") + F.col("_first_start")).over(per_group.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select(*group, "_pid", "_first_start", "_carry")
+    joined = _join_blocks(local, spans, group)
+    number = (F.col("_carry") + F.col("_first_start") + F.col("_run")).cast("bigint")
+    return joined.select(*df.columns, number.alias(name))

@@ -74,3 +74,31 @@ def test_lookup_join_with_hot_keys_equals_plain_join(spark):
     split = lookup_join(fact, dim, "k", how="left", min_rows=100)
     plain = fact.join(dim, on="k", how="left")
     assert rows_of_spark(split.select(*plain.columns))[1] == rows_of_spark(plain)[1]
+
+
+def test_session_numbers_match_window_definition(spark):
+    import datetime as dt
+
+    from funnelcast.operators.sequencing import session_numbers
+
+    rnd = random.Random(3)
+    base = dt.datetime(2023, 1, 1)
+    rows, t = [], base
+    for i in range(2500):
+        t = t + dt.timedelta(seconds=rnd.choice([5, 60, 600, 1799, 1800, 1801, 7200]))
+        rows.append(("hot", t))
+    for g in range(100):
+        t = base
+        for i in range(rnd.randint(1, 6)):
+            t = t + dt.timedelta(seconds=rnd.choice([10, 1900, 40000]))
+            rows.append((f"g{g}", t))
+    df = spark.createDataFrame(rows, "g string, ts timestamp_ntz").distinct()
+    w = Window.partitionBy("g").orderBy("ts")
+    gap = F.timestamp_diff("SECOND", F.lag("ts").over(w), F.col("ts"))
+    ref = df.withColumn("st", (F.lag("ts").over(w).isNull() | (gap > 1800)).cast("int")).withColumn(
+        "ref", F.sum("st").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    got = session_numbers(df, ["g"], "ts", 1800, partitions=7)
+    j = ref.join(got, on=["g", "ts"])
+    assert j.count() == df.count()
+    assert j.where(F.col("ref") != F.col("session_no")).count() == 0
