@@ -139,3 +139,49 @@ def installs_and_bookings(attributed: DataFrame, daily_installs_df: DataFrame) -
 
 def valid_conversions(conv_events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     return conv_events.where(valid_id(cfg))
+
+
+def first_vs_last_touch(
+    conv_events: DataFrame, installs: DataFrame, first_installs: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Valid bookings per day by first-touch source against last-touch source.
+
+    The first touch is the device's first install (as in the report); the last touch is its
+    latest install at or before the booking, by install time and then the greatest tracker name
+    among installs at the same instant. Both look at installs since the history start; a booking
+    before any install has a NULL last touch. Bookings are reduced per device and instant, and the
+    as-of lookup is a block scan over each device's merged time line of installs and bookings.
+    """
+    from ..functions import rules
+    from ..functions.dates import ts_on_or_after
+    from .sequencing import carry_forward
+
+    bookings = (
+        conv_events.where(valid_id(cfg) & F.col("device_id").isNotNull())
+        .groupBy("device_id", F.col("event_datetime").alias("t"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("device_id", "t", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("tracker_name"), "n",
+                F.lit(None).cast("struct<source:string>").alias("touch"))
+    )
+    touches = (
+        installs.where(F.col("device_id").isNotNull() & ts_on_or_after("install_datetime", cfg.history_start))
+        .select("device_id", F.col("install_datetime").alias("t"), "tracker_name")
+        .distinct()
+        .select(
+            "device_id", "t", F.lit(0).alias("kind"), "tracker_name", F.lit(None).cast("bigint").alias("n"),
+            F.struct(rules.install_source("tracker_name", cfg).alias("source")).alias("touch"),
+        )
+    )
+    timeline = touches.unionByName(bookings)
+    carried = carry_forward(
+        timeline,
+        ["device_id"],
+        [F.col("t").asc(), F.col("kind").asc(), F.col("tracker_name").asc_nulls_first()],
+        "touch",
+        name="last_touch",
+    ).where(F.col("kind") == 1)
+    firsts = first_installs.select("device_id", F.col("source").alias("first_source"))
+    joined = lookup_join(carried, firsts, "device_id", how="left")
+    return joined.groupBy(
+        day("t").alias("date"), "first_source", F.col("last_touch.source").alias("last_source")
+    ).agg(F.sum("n").cast("bigint").alias("bookings"), F.count_distinct("device_id").cast("bigint").alias("devices"))

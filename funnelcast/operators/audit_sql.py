@@ -316,6 +316,22 @@ def statements_for(cfg: FunnelConfig) -> dict[str, str]:
                  SELECT 1 FROM j2 x WHERE x.date = s.date AND x.source = s.source AND x.ad_category = s.ad_category)""",
             "ds", "j2",
         ),
+        "first_vs_last_touch_bookings": s(
+            f"""SELECT CAST(j.t AS DATE) AS date, f.source AS first_source, j.last_source,
+                      CAST(sum(j.n) AS BIGINT) AS bookings, CAST(count(DISTINCT j.device_id) AS BIGINT) AS devices
+               FROM (SELECT b.device_id, b.t, b.n, i.source AS last_source
+                     FROM (SELECT device_id, event_datetime AS t, count(*) AS n FROM ev
+                           WHERE event_name = {conv} AND {valid} AND device_id IS NOT NULL GROUP BY 1, 2) b
+                     ASOF LEFT JOIN (
+                       SELECT device_id, t, {inst_src} AS source FROM (
+                         SELECT *, row_number() OVER (PARTITION BY device_id, t ORDER BY tracker_name DESC NULLS LAST) AS rn
+                         FROM (SELECT DISTINCT device_id, install_datetime AS t, tracker_name FROM installs
+                               WHERE device_id IS NOT NULL AND CAST(install_datetime AS DATE) >= {hs})) WHERE rn = 1) i
+                     ON b.device_id = i.device_id AND b.t >= i.t) j
+               LEFT JOIN first_inst f ON j.device_id = f.device_id
+               GROUP BY 1, 2, 3""",
+            "ev", "first_inst",
+        ),
         "first_install_upsert": f"""WITH d AS (SELECT DISTINCT device_id, install_timestamp, install_datetime, tracker_name
                   FROM installs WHERE device_id IS NOT NULL AND CAST(install_datetime AS DATE) >= {hs}),
                 r AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY install_timestamp ASC NULLS LAST,
@@ -399,3 +415,4 @@ CLEAN_APP_EVENTS_SQL = _DEFAULT["clean_app_events"]
 RAW_INPUT_LOAD_SQL = _DEFAULT["raw_input_load"]
 WEEKLY_CHANNEL_REPORT_SQL = _DEFAULT["weekly_channel_report"]
 SPEND_WITHOUT_TRAFFIC_SQL = _DEFAULT["spend_without_traffic"]
+FIRST_VS_LAST_TOUCH_BOOKINGS_SQL = _DEFAULT["first_vs_last_touch_bookings"]

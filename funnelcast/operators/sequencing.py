@@ -160,3 +160,34 @@ def session_numbers(
     joined = _join_blocks(local, spans, group)
     number = (F.col("_carry") + F.col("_first_start") + F.col("_run")).cast("bigint")
     return joined.select(*df.columns, number.alias(name))
+
+
+def carry_forward(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    name: str = "carried",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` at or before each row, within the group in order.
+
+    This is the as-of lookup of a time line (the latest install before each booking) done as a
+    block scan: inside a block a running ``last(ignorenulls)`` window, across blocks the last
+    non-NULL value of the group's earlier blocks.
+    """
+    group = list(group)
+    tagged = _blocks(df, group, order, partitions)
+    in_block = Window.partitionBy(*group, "_pid").orderBy("_pos")
+    local = tagged.withColumn(
+        "_local", F.last(value, ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    spans = local.groupBy(*group, "_pid").agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col("_pos"))).alias("_block_last")
+    )
+    per_group = Window.partitionBy(*group).orderBy("_pid")
+    spans = spans.withColumn(
+        "_carry", F.last("_block_last", ignorenulls=True).over(per_group.rowsBetween(Window.unboundedPreceding, -1))
+    ).select(*group, "_pid", "_carry")
+    joined = _join_blocks(local, spans, group)
+    return joined.select(*df.columns, F.coalesce(F.col("_local"), F.col("_carry")).alias(name))

@@ -66,3 +66,12 @@ def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal-naive daily booking forecast per source and platform for the next two weeks."""
     return analytics.booking_forecast(_facts(spark, data_dir, report_window=True).funnel_report())
+
+
+def first_vs_last_touch_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid app bookings per day by first-install source against last-install-before source."""
+    from ..operators import attribution
+
+    f = _facts(spark, data_dir)
+    conv = attribution.conversion_events(f.tables.app_events, f.cfg)
+    return attribution.first_vs_last_touch(conv, f.tables.installs, f.first_installs(), f.cfg)

@@ -32,7 +32,7 @@ JOBS = {
     ]},
     **{n: getattr(analytics, n) for n in [
         "app_sessions", "app_step_funnel", "install_cohort_retention", "shared_order_device_components",
-        "spend_response_model",
+        "spend_response_model", "first_vs_last_touch_bookings",
     ]},
     **{n: getattr(upserts, n) for n in [
         "first_install_upsert", "crm_order_state_upsert", "clean_app_events", "raw_input_load",

@@ -102,3 +102,19 @@ def test_session_numbers_match_window_definition(spark):
     j = ref.join(got, on=["g", "ts"])
     assert j.count() == df.count()
     assert j.where(F.col("ref") != F.col("session_no")).count() == 0
+
+
+def test_carry_forward_matches_last_ignore_nulls(spark):
+    from funnelcast.operators.sequencing import carry_forward
+
+    rnd = random.Random(11)
+    rows = [("hot", i, rnd.choice([None, None, "a", "b", "c"])) for i in range(2000)]
+    rows += [(f"g{g}", i, rnd.choice([None, "x"])) for g in range(80) for i in range(rnd.randint(1, 4))]
+    rows += [(None, i, rnd.choice([None, "n"])) for i in range(30)]
+    df = spark.createDataFrame(rows, "g string, t long, v string")
+    w = Window.partitionBy("g").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    ref = df.withColumn("ref", F.last("v", ignorenulls=True).over(w))
+    got = carry_forward(df, ["g"], [F.col("t").asc()], "v", partitions=6)
+    j = ref.alias("a").join(got.alias("b"), F.col("a.g").eqNullSafe(F.col("b.g")) & (F.col("a.t") == F.col("b.t")))
+    assert j.count() == df.count()
+    assert j.where(~F.col("a.ref").eqNullSafe(F.col("b.carried"))).count() == 0
