@@ -209,6 +209,9 @@ def refresh_report(spark: SparkSession, data_dir: str, state_dir: str) -> DataFr
         prev_files, prev_keys = {}, spark.createDataFrame([], KEYS_SCHEMA)
     fresh_files = [k for k, v in current.items() if prev_files.get(k) != v]
     gone_files = [k for k, v in prev_files.items() if current.get(k) != v]
+    if committed and not fresh_files and not gone_files:
+        # No feed file was added, changed or removed: the committed table is current.
+        return report_t.read(committed[-1])
 
     new_keys = None
     for name in FEED_KEYS:
