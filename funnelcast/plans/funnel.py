@@ -7,7 +7,6 @@ DataFrame; parameters come from the session (see ``settings``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import attribution, blend, conversions, installs, orders, traffic
 from ..operators.report import ReportFacts
@@ -201,5 +200,3 @@ def first_install_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per device with its first install (a full recompute of the upserted table)."""
     return installs.first_install_table(_tables(spark, data_dir).installs, job_config(spark))
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]
