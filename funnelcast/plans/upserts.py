@@ -33,15 +33,19 @@ def reject_reason(table: str):
 def load_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Read the seven feeds with declared types; write kept and rejected rows; count both.
 
-    Each feed is written once, partitioned into ``outcome=kept`` and ``outcome=rejected``
-    (rejected rows carry ``reject_reason``). Counting reads only the required columns.
+    Each feed is written once, partitioned into ``outcome=kept`` and ``outcome=rejected``; every
+    written row also carries ``table_name`` and ``reject_reason`` (the first required column found
+    NULL, NULL for kept rows), so rejects of all feeds can be read together. Counting reads only
+    the required columns.
     """
     counts = None
     for name in TABLE_NAMES:
         df = read_table(spark, data_dir, name)
         reason = reject_reason(name)
-        tagged = df.withColumn("reject_reason", reason).withColumn(
-            "outcome", F.when(F.col("reject_reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+        tagged = (
+            df.withColumn("table_name", F.lit(name))
+            .withColumn("reject_reason", reason)
+            .withColumn("outcome", F.when(F.col("reject_reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")))
         )
         tagged.write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/{name}")
         one = df.select(*REQUIRED_COLUMNS[name]).agg(

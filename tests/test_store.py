@@ -42,3 +42,25 @@ def test_listing_skips_markers(spark):
     table.write(spark.createDataFrame([(1,), (2,)], "x long").repartition(2))
     files = list_data_files(spark, table.version_path(1))
     assert files and all(not os.path.basename(p).startswith(("_", ".")) for p, _, _ in files)
+
+
+def test_raw_load_writes_rejects_with_table_and_reason(spark):
+    import os
+
+    from funnelcast.plans.upserts import load_inputs
+
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        import pytest
+
+        pytest.skip("TEST_DATA_DIR is not set")
+    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd")
+    data = odd if os.path.isdir(odd) else os.path.join(root, "sf0.001")
+    out = scratch()
+    counts = {r["table_name"]: r for r in load_inputs(spark, data, out).collect()}
+    for name, r in counts.items():
+        written = spark.read.parquet(f"{out}/{name}")
+        rejected = written.where("outcome = 'rejected'")
+        assert rejected.count() == r["rows_rejected"]
+        assert written.where("outcome = 'kept'").count() == r["rows_kept"]
+        assert rejected.where("reject_reason IS NULL OR table_name IS NULL").count() == 0
