@@ -242,38 +242,66 @@ def spend_response_model(report: DataFrame, min_days: int = 10) -> DataFrame:
     )
 
 
-def booking_forecast(report: DataFrame, horizon_days: int = 14, history_weeks: int = 4) -> DataFrame:
-    """Seasonal-naive forecast of daily bookings per source and platform.
-
-    For each of the next ``horizon_days`` days after the last report day, the forecast is the
-    mean of that weekday's bookings over the last ``history_weeks`` weeks of history (days with
-    no report row count as 0), with the same mean of cost as the planned spend.
+def booking_forecast(
+    report: DataFrame,
+    planned_spend: DataFrame,
+    horizon_days: int = 14,
+    history_weeks: int = 4,
+    min_paid_days: int = 10,
+) -> DataFrame:
+    """Daily bookings per source label and platform for the ``horizon_days`` after the report.
+
+    ``planned_spend`` holds daily cost per (date, source label, platform) for days after the
+    report (booked or planned spend). For each channel and weekday the baseline is the mean of
+    the last ``history_weeks`` weeks (days without a report row count as 0) for bookings and
+    cost; the response is the least-squares slope of daily bookings on daily cost over the whole
+    report, used when the channel has ``min_paid_days`` days with cost and its cost varies.
+    forecast = max(0, baseline bookings + slope × (planned cost − baseline cost)); without
+    planned spend for a day, the planned cost is the baseline cost.
     """
-    daily = report.groupBy("date", "source", "ad_category").agg(
-        F.sum("bookings").alias("bookings"), F.sum("cost").alias("cost")
+    keys = ["source", "ad_category"]
+    daily = report.groupBy("date", *keys).agg(
+        F.sum("bookings").cast("double").alias("y"), F.sum("cost").cast("double").alias("x")
     )
     last_day = report.select(F.max("date")).scalar()
-    recent = daily.where(F.col("date") > F.date_sub(last_day, 7 * history_weeks)).select(
-        "source", "ad_category", F.dayofweek("date").alias("dow"), "bookings", "cost", last_day.alias("last_day")
+    recent = daily.where(F.col("date") > F.date_sub(last_day, 7 * history_weeks))
+    baseline = recent.groupBy(*keys, F.dayofweek("date").alias("dow")).agg(
+        (F.sum("y") / F.lit(history_weeks)).alias("base_bookings"),
+        (F.sum("x") / F.lit(history_weeks)).alias("base_cost"),
+    )
+    fit = daily.groupBy(*keys).agg(
+        F.count_if(F.col("x") > 0).alias("paid_days"),
+        F.var_pop("x").alias("vx"),
+        F.covar_pop("x", "y").alias("cxy"),
     )
-    per_dow = recent.groupBy("source", "ad_category", "dow", "last_day").agg(
-        (F.sum("bookings") / F.lit(history_weeks)).alias("forecast_bookings"),
-        (F.sum("cost") / F.lit(history_weeks)).alias("planned_cost"),
+    slope = fit.select(
+        *keys,
+        F.when((F.col("paid_days") >= min_paid_days) & (F.col("vx") > 0), F.col("cxy") / F.col("vx"))
+        .otherwise(F.lit(0.0))
+        .alias("slope"),
     )
-    keys = recent.select("source", "ad_category", "last_day").distinct()
-    future = keys.select(
-        "source", "ad_category", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias("date")
+    channels = recent.select(*keys).distinct()
+    future = channels.select(
+        *keys, F.explode(F.sequence(F.date_add(last_day, 1), F.date_add(last_day, horizon_days))).alias("date")
+    ).withColumn("dow", F.dayofweek("date"))
+    plan = planned_spend.groupBy("date", *keys).agg(F.sum("cost").cast("double").alias("planned"))
+    joined = (
+        future.join(baseline, on=[*keys, "dow"], how="left")
+        .join(slope, on=keys, how="left")
+        .join(plan, on=["date", *keys], how="left")
     )
-    return (
-        future.withColumn("dow", F.dayofweek("date"))
-        .join(per_dow.drop("last_day"), on=["source", "ad_category", "dow"], how="left")
-        .select(
-            "date",
-            "source",
-            "ad_category",
-            F.coalesce(F.col("forecast_bookings"), F.lit(0.0)).cast("double").alias("forecast_bookings"),
-            F.coalesce(F.col("planned_cost"), F.lit(0.0)).cast("double").alias("planned_cost"),
-        )
+    base_b = F.coalesce(F.col("base_bookings"), F.lit(0.0))
+    base_c = F.coalesce(F.col("base_cost"), F.lit(0.0))
+    planned = F.coalesce(F.col("planned"), base_c)
+    forecast = base_b + F.coalesce(F.col("slope"), F.lit(0.0)) * (planned - base_c)
+    return joined.select(
+        "date",
+        *keys,
+        planned.alias("planned_cost"),
+        base_c.alias("baseline_cost"),
+        base_b.alias("baseline_bookings"),
+        F.coalesce(F.col("slope"), F.lit(0.0)).alias("slope"),
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_bookings"),
     )
 
 

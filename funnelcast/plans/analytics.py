@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics, installs, orders
@@ -64,8 +67,20 @@ def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal-naive daily booking forecast per source and platform for the next two weeks."""
-    return analytics.booking_forecast(_facts(spark, data_dir, report_window=True).funnel_report())
+    """Daily booking forecast per source label and platform for the two weeks after the report,
+    from the report's weekday baselines, its spend response and the spend booked for those days."""
+    from pyspark.sql import functions as F
+
+    from ..functions import rules
+    from ..operators.traffic import daily_ad_spend
+
+    f = _facts(spark, data_dir, report_window=True)
+    spend = FunnelTables(spark, data_dir).ad_spend.where(F.col("date") >= F.lit(f.cfg.resolved_as_of()))
+    # Spend on or after as_of is the plan; it is labelled like the report's sources.
+    planned = daily_ad_spend(spend, replace(f.cfg, as_of=dt.date.max)).select(
+        "date", rules.source_label("source", f.cfg).alias("source"), "ad_category", "cost"
+    )
+    return analytics.booking_forecast(f.funnel_report(), planned)
 
 
 def first_vs_last_touch_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,13 +79,39 @@ def test_top_trackers_cover_heavy_names(spark, sf001):
             assert key not in got
 
 
-def test_forecast_covers_the_next_two_weeks(spark, sf001):
-    fc = analytics.booking_forecast(spark, sf001)
-    report = funnel.funnel_report(spark, sf001)
-    last = report.agg(F.max("date")).first()[0]
-    days = sorted({r["date"] for r in fc.select("date").distinct().collect()})
+def test_forecast_follows_baseline_and_planned_spend(spark, sf001):
+    import pandas as pd
+
+    fc = analytics.booking_forecast(spark, sf001).toPandas()
+    report = funnel.funnel_report(spark, sf001).toPandas()
+    last = report["date"].max()
+    days = sorted(fc["date"].unique())
     assert len(days) == 14 and (days[0] - last).days == 1
-    assert fc.where("forecast_bookings < 0 OR planned_cost < 0").count() == 0
+    assert (fc["forecast_bookings"] >= 0).all()
+    # Weekday baselines recomputed by brute force from the report rows.
+    daily = report.groupby(["date", "source", "ad_category"], as_index=False)["bookings"].sum()
+    recent = daily[daily["date"] > last - pd.Timedelta(days=28)]
+    for _, row in fc.sample(20, random_state=1).iterrows():
+        same = recent[
+            (recent["source"] == row["source"])
+            & (recent["ad_category"] == row["ad_category"])
+            & (pd.to_datetime(recent["date"]).dt.dayofweek == pd.Timestamp(row["date"]).dayofweek)
+        ]
+        assert abs(same["bookings"].sum() / 4 - row["baseline_bookings"]) < 1e-9
+        expected = row["baseline_bookings"] + row["slope"] * (row["planned_cost"] - row["baseline_cost"])
+        assert abs(row["forecast_bookings"] - max(0.0, expected)) < 1e-9
+    # Where spend is booked for a forecast day, it is the planned cost.
+    from funnelcast.functions import rules
+
+    spend = FunnelTables(spark, sf001).ad_spend.where(F.col("date") > F.lit(last))
+    if spend.count():
+        booked = (
+            spend.groupBy("date", rules.source_label("source").alias("source"), rules.campaign_platform("campaign").alias("ad_category"))
+            .agg(F.sum("cost").alias("c"))
+            .toPandas()
+        )
+        merged = fc.merge(booked, on=["date", "source", "ad_category"])
+        assert ((merged["planned_cost"] - merged["c"].astype(float)).abs() < 1e-6).all()
 
 
 def test_missing_table_and_type_mismatch_fail(spark):
