@@ -193,3 +193,27 @@ def test_no_python_rows_or_cross_products(spark, sf0001, name, job):
     plan = _plan(job(spark, sf0001))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan, f"{name}: {banned}"
+
+
+def test_attribution_keeps_every_event_row(spark, sf001):
+    assert funnel.attribute_events(spark, sf001).count() == funnel.extract_event_fields(spark, sf001).count()
+
+
+def test_allocated_shares_add_up_within_half_a_cent_per_copy(spark, sf001):
+    blended = funnel.blend_facts(spark, sf001)
+    allocated = funnel.allocate_fanout(spark, sf001)
+    keys = ["date", "source", "ad_category"]
+    for m in ("clicks", "ad_clicks", "installs", "cost"):
+        orig = blended.where(F.col(m).isNotNull()).groupBy(*keys, m).agg(F.count(F.lit(1)).alias("n"))
+        shares = (
+            allocated.where(F.col(m).isNotNull())
+            .groupBy(*keys)
+            .agg(F.sum(m).alias("s"))
+        )
+        per_key = orig.groupBy(*keys).agg(F.sum(F.col(m).cast("decimal(38,2)")).alias("v"), F.sum("n").alias("n"))
+        from funnelcast.operators.joins import join_null_safe
+
+        j = join_null_safe(per_key, shares, keys)
+        assert j.count() == per_key.count()
+        bad = j.where(F.abs(F.col("s") - F.col("v")) > F.col("n") * F.lit(0.005))
+        assert bad.count() == 0, m
