@@ -18,6 +18,7 @@ from ..functions import rules
 from ..functions.dates import day, ts_before
 from ..sources.tables import FunnelTables
 from . import attribution, blend, conversions, installs, orders, traffic
+from .joins import lookup_join
 
 REPORT_MEASURES = [
     "clicks",
@@ -182,7 +183,7 @@ class ReportFacts:
                 F.col("install_timestamp").isNull().alias("install_ts_missing"),
                 F.lit(True).alias("has_install"),
             )
-            return shared(self.conversion_groups().join(dev, on="device_id", how="left"))
+            return shared(lookup_join(self.conversion_groups(), dev, "device_id", how="left"))
 
         return self._once("ag", build)
 
