@@ -107,6 +107,13 @@ def attribute_events(
     events_fields: DataFrame, first_installs: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Every extracted event with its device's first-install source, platform and status."""
+    return attribute_events_with_install(events_fields, first_installs, cfg).drop("first_install_timestamp")
+
+
+def attribute_events_with_install(
+    events_fields: DataFrame, first_installs: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """``attribute_events`` plus the first install's timestamp (for install-to-booking lags)."""
     attributed = lookup_join(events_fields, _device_attribution(first_installs), "device_id", how="left")
     return attributed.select(
         "device_id",
@@ -118,6 +125,7 @@ def attribute_events(
         "source",
         "ad_category",
         first_touch_status().alias("first_t"),
+        "first_install_timestamp",
     )
 
 

@@ -128,13 +128,13 @@ def first_vs_last_install_source(installs: DataFrame, cfg: FunnelConfig = DEFAUL
     ).agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
 
 
-def booking_lags(attributed_conversions: DataFrame, first_installs: DataFrame) -> DataFrame:
-    """Seconds from the first install to each valid booking attributed as ``first``."""
-    inst = first_installs.select("device_id", F.col("install_timestamp").alias("its"))
-    return (
-        attributed_conversions.where(F.col("first_t") == F.lit("first"))
-        .join(inst, on="device_id", how="inner")
-        .select("source", (F.col("event_timestamp") - F.col("its")).alias("lag"))
+def booking_lags(attributed_conversions: DataFrame) -> DataFrame:
+    """Seconds from the first install to each valid booking attributed as ``first``.
+
+    ``attributed_conversions`` carry ``first_install_timestamp`` from the attribution join.
+    """
+    return attributed_conversions.where(F.col("first_t") == F.lit("first")).select(
+        "source", (F.col("event_timestamp") - F.col("first_install_timestamp")).alias("lag")
     )
 
 
@@ -197,10 +197,12 @@ def conversions_without_order(unified: DataFrame, crm_orders: DataFrame, cfg: Fu
     """Daily tracked conversions whose order id has no CRM row at all, per channel."""
     crm_ids = crm_orders.where(F.col("id").isNotNull()).select("id").distinct()
     is_web = F.col("first_t") == F.lit(cfg.web_conversion_status)
-    orphan = unified.join(crm_ids, on="id", how="left_anti")
-    per_id = orphan.groupBy(
+    # Conversions are reduced per day, channel and id before the anti join, so an id that many
+    # conversions share reaches it as a few rows.
+    per_id = unified.groupBy(
         "date", F.when(is_web, F.lit("web")).otherwise(F.lit("app")).alias("channel"), "id"
     ).agg(F.sum(F.when(is_web, F.col("bookings")).otherwise(F.lit(1))).alias("n"))
+    per_id = per_id.join(crm_ids, on="id", how="left_anti")
     return per_id.groupBy("date", "channel").agg(
         F.sum("n").cast("bigint").alias("conversions"),
         F.count("id").cast("bigint").alias("distinct_ids"),

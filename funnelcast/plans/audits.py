@@ -55,7 +55,8 @@ def first_vs_last_install_source(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def booking_lags(f: ReportFacts) -> DataFrame:
-    return audits.booking_lags(_attributed_valid_bookings(f), f.first_installs())
+    conv = attribution.valid_conversions(attribution.conversion_events(f.tables.app_events, f.cfg), f.cfg)
+    return audits.booking_lags(attribution.attribute_events_with_install(conv, f.first_installs(), f.cfg))
 
 
 def install_to_booking_lag(spark: SparkSession, data_dir: str) -> DataFrame:
