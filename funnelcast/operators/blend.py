@@ -64,20 +64,21 @@ def blend_facts(
 ) -> DataFrame:
     """One row per joined row of revenue ⟗ installs/bookings (K4) ⟗ traffic (K3) ⟗ spend (K3).
 
-    ``revenue_keys`` are the distinct K4 keys of the revenue rows, taken from an aggregate, so
-    the right-only rows of each step are found against small key tables and the revenue rows
-    flow through each step once, as the preserved side of a left join.
+    ``revenue_keys`` holds exactly the K4 keys of the revenue rows, taken from an aggregate; the
+    key set after each step is the union of the key sets joined so far, so the right-only rows
+    of every step are found against small key tables and the revenue rows flow through each step
+    once, as the preserved side of a left join.
     """
     r = revenue_side(conversion_revenue)
     b = bookings_side(installs_and_bookings)
     t = traffic.select(*K3, "clicks")
     s = spend.select(*K3, "ad_clicks", "cost")
     r_keys = revenue_keys.select(*K4)
-    step1 = full_outer_by_left_join(r, b, K4, right_key_rows=r_keys)
+    step1 = full_outer_by_left_join(r, b, K4, left_keys=r_keys)
     keys1 = r_keys.select(*K3).unionByName(b.select(*K3))
-    step2 = full_outer_by_left_join(step1, t, K3, right_key_rows=keys1)
+    step2 = full_outer_by_left_join(step1, t, K3, left_keys=keys1)
     keys2 = keys1.unionByName(t.select(*K3))
-    step3 = full_outer_by_left_join(step2, s, K3, right_key_rows=keys2)
+    step3 = full_outer_by_left_join(step2, s, K3, left_keys=keys2)
     return step3.select(*BLEND_COLUMNS)
 
 

@@ -22,18 +22,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def full_outer_by_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_key_rows: DataFrame | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_keys: DataFrame | None = None
 ) -> DataFrame:
     """Full outer equi-join on ``keys`` (NULL never equals NULL), keys coalesced.
 
     Written as ``left LEFT JOIN right`` plus the right rows whose key no left row has. A left
     outer join lets adaptive execution split a hot left key across tasks, which a full outer join
-    cannot. ``right_key_rows`` may supply the left side's keys from a smaller table (any rows
-    whose keys include all of the left's), so the anti join does not recompute the left side.
+    cannot. ``left_keys`` may supply exactly the set of keys the left side holds, taken from a
+    smaller table, so the anti join does not recompute the left side.
     """
     keys = list(keys)
     matched = left.join(right, on=keys, how="left")
-    left_keys = right_key_rows if right_key_rows is not None else left.select(*keys)
+    if left_keys is None:
+        left_keys = left.select(*keys)
     right_only = right.join(left_keys.where(_all_set(keys)).distinct(), on=keys, how="left_anti")
     return matched.unionByName(right_only, allowMissingColumns=True)
 
