@@ -39,11 +39,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     args = p.parse_args(argv)
     conf = dict(kv.split("=", 1) for kv in args.conf)
+    job = resolve(args.job)
+    from pyspark.sql import SparkSession
+
+    existing = SparkSession.getActiveSession()
     spark = build_session(args.master, **conf)
-    df = resolve(args.job)(spark, args.data)
-    version = VersionedTable(spark, args.out).write(df)
+    version = VersionedTable(spark, args.out).write(job(spark, args.data))
     print(f"{args.job}: wrote version {version} to {args.out}")
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -64,3 +64,23 @@ def test_raw_load_writes_rejects_with_table_and_reason(spark):
         assert rejected.count() == r["rows_rejected"]
         assert written.where("outcome = 'kept'").count() == r["rows_kept"]
         assert rejected.where("reject_reason IS NULL OR table_name IS NULL").count() == 0
+
+
+def test_command_line_writes_versions(spark, sf0001, capsys):
+    from funnelcast.__main__ import main, resolve
+
+    out = scratch()
+    ck = spark.sparkContext.getCheckpointDir()
+    args = ["audits.spend_duplicates", "--data", sf0001, "--out", f"{out}/t"]
+    if ck:
+        args += ["--conf", f"spark.checkpoint.dir={ck}"]
+    main(args)
+    assert "wrote version 1" in capsys.readouterr().out
+    import pytest
+
+    with pytest.raises(SystemExit):
+        resolve("audits._facts")
+    with pytest.raises(SystemExit):
+        resolve("os.system")
+    # The caller's session is left running.
+    assert spark.range(1).count() == 1
