@@ -16,7 +16,7 @@ from ..functions.dates import day, first_of_month, ts_on_or_after
 from .installs import collapsed_installs, install_order_key
 from .joins import join_null_safe
 from .quantiles import exact_quantiles
-from .sequencing import number_within
+from .sequencing import lag_and_running_sum
 
 
 def _tracker_rows(installs: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -433,17 +433,24 @@ def daily_event_volume(app_events: DataFrame) -> DataFrame:
 
 
 def crm_status_transitions(crm_orders: DataFrame) -> DataFrame:
-    """Counts of each status following another within an order, in time order."""
-    rows = crm_orders.where(F.col("id").isNotNull()).distinct()
-    numbered = number_within(
+    """Counts of each status following another within an order, in time order.
+
+    Distinct rows of each order are ordered by date, status, total, sourcetype and basesphere
+    (NULLs last); the previous row's status comes from a block scan, so an order with very many
+    rows is still spread over tasks.
+    """
+    # The status is wrapped in a struct so that only an order's first row has no predecessor.
+    rows = crm_orders.where(F.col("id").isNotNull()).distinct().withColumn("_s", F.struct("status"))
+    with_prev = lag_and_running_sum(
         rows,
         ["id"],
         [F.col(c).asc_nulls_last() for c in ["date", "status", "total", "sourcetype", "basesphere"]],
-        name="k",
+        lag_of="_s",
+        lag_name="_prev",
+    )
+    pairs = with_prev.where(F.col("_prev").isNotNull()).select(
+        "id", F.col("_prev.status").alias("from_status"), F.col("status").alias("to_status")
     )
-    a = numbered.select("id", F.col("k").alias("k"), F.col("status").alias("from_status"))
-    b = numbered.select(F.col("id").alias("bid"), (F.col("k") - 1).alias("bk"), F.col("status").alias("to_status"))
-    pairs = a.join(b, (F.col("id") == F.col("bid")) & (F.col("k") == F.col("bk")), "inner")
     per_id = pairs.groupBy("from_status", "to_status", "id").agg(F.count(F.lit(1)).alias("n"))
     return per_id.groupBy("from_status", "to_status").agg(
         F.sum("n").cast("bigint").alias("transitions"),
