@@ -129,3 +129,43 @@ def test_lookalike_codes_get_a_label_but_no_paid_flag(spark):
     out = ReportFacts(tables(spark, ad_spend=spend, spheres=spheres_rows()), CFG, report_window=True).funnel_report()
     rows = sorted((r["source"], r["ad_no_ad"], r["cost"]) for r in out.collect())
     assert rows == [("Вконтакте", "Не реклама", 10), ("Вконтакте", "Реклама", 10)]
+
+
+def test_status_transitions_brute_force(spark):
+    from collections import Counter
+
+    from funnelcast.operators.audits import crm_status_transitions
+    from funnelcast.sources.schemas import SCHEMAS
+
+    from .feeds import frame
+
+    rows = [
+        crm("o1", "2022-11-01", 1, "10"),
+        crm("o1", "2022-11-01", 1, "10"),  # exact repeat, counted once
+        crm("o1", "2022-11-02", 10, "10"),
+        crm("o1", "2022-11-03", 11, "10"),
+        crm("o2", "2022-11-01", None, "5"),
+        crm("o2", "2022-11-01", 2, "5"),
+        crm("o3", "2022-11-04", 10, None),
+    ] + [crm("hot", f"2022-11-{1 + i % 28:02d}", [1, 2, 10][i % 3], str(i)) for i in range(300)]
+    df = frame(spark, "crm_orders", rows)
+    got = {(r["from_status"], r["to_status"]): (r["transitions"], r["orders"]) for r in crm_status_transitions(df).collect()}
+
+    fields = SCHEMAS["crm_orders"].fieldNames()
+    distinct = {tuple(r.get(f) for f in fields) for r in rows}
+    by_id: dict = {}
+    for r in distinct:
+        by_id.setdefault(r[0], []).append(r)
+
+    def key(r):
+        # date, status, total, sourcetype, basesphere ascending, NULLs last
+        return tuple((v is None, v) for v in (r[1], r[2], r[5], r[3], r[4]))
+
+    want: Counter = Counter()
+    ids: dict = {}
+    for oid, rs in by_id.items():
+        rs.sort(key=key)
+        for a, b in zip(rs, rs[1:]):
+            want[(a[2], b[2])] += 1
+            ids.setdefault((a[2], b[2]), set()).add(oid)
+    assert got == {k: (n, len(ids[k])) for k, n in want.items()}
