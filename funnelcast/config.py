@@ -8,7 +8,7 @@ service the jobs were written for.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -178,14 +178,10 @@ class FunnelConfig:
     campaign_platform_default: str = CAMPAIGN_PLATFORM_DEFAULT
     source_labels: tuple[tuple[str, str], ...] = SOURCE_LABELS
     paid_sources: tuple[str, ...] = PAID_SOURCES
-    extra: dict = field(default_factory=dict, compare=False)
 
     def resolved_as_of(self) -> dt.date:
         """``as_of``, or today when it was left unset."""
         return self.as_of if self.as_of is not None else dt.date.today()
 
-    def with_as_of(self, as_of: dt.date) -> "FunnelConfig":
-        return replace(self, as_of=as_of)
-
 
 DEFAULT_CONFIG = FunnelConfig()

@@ -17,8 +17,6 @@ from ..functions import payload
 from ..functions.dates import day, ts_on_or_after
 from .joins import lookup_join
 
-EVENT_FIELDS = ["device_id", "event_name", "event_datetime", "event_timestamp", "id", "sphere"]
-
 
 def extract_event_fields(app_events: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Events from the report start with the order id and venue category pulled from the payload.

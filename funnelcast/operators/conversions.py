@@ -9,20 +9,6 @@ from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..functions import rules
 from ..functions.dates import day
 
-UNIFIED_COLUMNS = [
-    "id",
-    "sphere",
-    "event_name",
-    "event_datetime",
-    "device_category",
-    "source",
-    "ad_category",
-    "traffic_source",
-    "first_t",
-    "date",
-    "bookings",
-]
-
 
 def web_conversions(web_sessions: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Session rows with an order id from the report start, counted per id, device, tag and day."""

@@ -33,7 +33,6 @@ REPORT_MEASURES = [
     "total",
     "commission",
 ]
-REPORT_COLUMNS = ["date", "source", "ad_no_ad", "ad_category", "spheres", *REPORT_MEASURES]
 ROLLUP_COLUMNS = [
     "date",
     "source",
