@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import full_outer_by_left_join
+from .joins import bounded_broadcast, full_outer_by_left_join
 
 K3 = ["date", "source", "ad_category"]
 K4 = ["date", "spheres", "source", "ad_category"]
@@ -31,6 +31,9 @@ SHARED_MEASURES: dict[str, list[str]] = {
     "am_bookings": K4,
 }
 CRM_MEASURES = ["closed", "cancel", "closed_total", "cancel_total", "total", "commission"]
+# Daily fact tables (one row per day and dimension values) up to this many rows are broadcast to
+# the order-level rows they are joined to; larger ones are shuffle-joined.
+DAILY_FACT_BROADCAST_ROWS = 1_000_000
 
 BLEND_COLUMNS = [
     "date",
@@ -64,7 +67,8 @@ def blend_facts(
 ) -> DataFrame:
     """One row per joined row of revenue ⟗ installs/bookings (K4) ⟗ traffic (K3) ⟗ spend (K3).
 
-    ``revenue_keys`` holds exactly the K4 keys of the revenue rows, taken from an aggregate; the
+    The daily fact tables are broadcast to the order-level rows when their size allows (pass
+    materialised tables, or the size check recomputes them). ``revenue_keys`` holds exactly the K4 keys of the revenue rows, taken from an aggregate; the
     key set after each step is the union of the key sets joined so far, so the right-only rows
     of every step are found against small key tables and the revenue rows flow through each step
     once, as the preserved side of a left join.
@@ -74,11 +78,12 @@ def blend_facts(
     t = traffic.select(*K3, "clicks")
     s = spend.select(*K3, "ad_clicks", "cost")
     r_keys = revenue_keys.select(*K4)
-    step1 = full_outer_by_left_join(r, b, K4, left_keys=r_keys)
+    n = DAILY_FACT_BROADCAST_ROWS
+    step1 = full_outer_by_left_join(r, bounded_broadcast(b, n), K4, left_keys=r_keys)
     keys1 = r_keys.select(*K3).unionByName(b.select(*K3))
-    step2 = full_outer_by_left_join(step1, t, K3, left_keys=keys1)
+    step2 = full_outer_by_left_join(step1, bounded_broadcast(t, n), K3, left_keys=keys1)
     keys2 = keys1.unionByName(t.select(*K3))
-    step3 = full_outer_by_left_join(step2, s, K3, left_keys=keys2)
+    step3 = full_outer_by_left_join(step2, bounded_broadcast(s, n), K3, left_keys=keys2)
     return step3.select(*BLEND_COLUMNS)
 
 

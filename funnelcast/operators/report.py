@@ -124,6 +124,8 @@ class ReportFacts:
     tables: FunnelTables
     cfg: FunnelConfig = DEFAULT_CONFIG
     report_window: bool = False
+    # Materialise the daily fact tables once (for jobs that read them from several branches).
+    materialize_daily: bool = False
     _memo: dict = field(default_factory=dict, repr=False)
 
     def _once(self, key, build):
@@ -131,6 +133,9 @@ class ReportFacts:
             self._memo[key] = build()
         return self._memo[key]
 
+    def _daily(self, key, build):
+        return self._once(key, lambda: shared(build()) if self.materialize_daily else build())
+
     # -- feeds, cut to the report window when asked -------------------------------------------
     def _events(self) -> DataFrame:
         ev = self.tables.app_events
@@ -195,7 +200,7 @@ class ReportFacts:
         )
 
     def installs_and_bookings(self) -> DataFrame:
-        return self._once(
+        return self._daily(
             "ib", lambda: attribution.installs_and_bookings(self.attributed_bookings(), self.daily_installs())
         )
 
@@ -252,10 +257,10 @@ class ReportFacts:
             )
             return traffic.daily_traffic(visits, clicks)
 
-        return self._once("dt", build)
+        return self._daily("dt", build)
 
     def daily_ad_spend(self) -> DataFrame:
-        return self._once(
+        return self._daily(
             "ds",
             lambda: traffic.daily_ad_spend(self._dated(self.tables.ad_spend, "date", False), self.cfg),
         )

@@ -60,14 +60,19 @@ def _row_blend(f: ReportFacts) -> DataFrame:
     )
 
 
+def _row_facts(spark: SparkSession, data_dir: str) -> ReportFacts:
+    # The daily facts feed both the row-level and the weighted blend: materialised once.
+    return ReportFacts(FunnelTables(spark, data_dir), job_config(spark), materialize_daily=True)
+
+
 def blend_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue rows, installs and bookings, traffic and spend aligned row by row."""
-    return _row_blend(_facts(spark, data_dir))
+    return _row_blend(_row_facts(spark, data_dir))
 
 
 def allocate_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blended rows with every repeated measure divided among its copies."""
-    f = _facts(spark, data_dir)
+    f = _row_facts(spark, data_dir)
     return blend.allocate_fanout(_row_blend(f), f.weighted_blend())
 
 
