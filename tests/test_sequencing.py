@@ -118,3 +118,19 @@ def test_carry_forward_matches_last_ignore_nulls(spark):
     j = ref.alias("a").join(got.alias("b"), F.col("a.g").eqNullSafe(F.col("b.g")) & (F.col("a.t") == F.col("b.t")))
     assert j.count() == df.count()
     assert j.where(~F.col("a.ref").eqNullSafe(F.col("b.carried"))).count() == 0
+
+
+def test_bounded_broadcast_falls_back_above_its_cap(spark):
+    from funnelcast.operators.joins import bounded_broadcast
+
+    fact = spark.range(100).withColumnRenamed("id", "k")
+    dim = spark.range(5).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = fact.join(bounded_broadcast(dim, 10), "k")._jdf.queryExecution().executedPlan().toString()
+        large = fact.join(bounded_broadcast(dim, 3), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large
