@@ -19,7 +19,6 @@ _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_VALUE = None
 _POWERS = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -30,11 +29,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. For hashes, sorting is several times faster than ``numpy.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def seeds(n: int, salt: int) -> np.ndarray:
     """``n`` fixed pseudo-random 64-bit values."""
     return mix(np.arange(1, n + 1, dtype=np.uint64) * _BASE + np.uint64(salt))
 
 
+_BYTE_VALUE = np.where(_SEPARATOR, np.uint64(0), seeds(256, 7)[_LOWER])
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, at least ``n`` of each."""
     global _POWERS
@@ -73,32 +83,30 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = upto
 
 
-def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets of the first byte of each word and of the byte after its last. No word spans two texts."""
+def word_starts(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Offsets of the first byte of each word. No word spans two texts."""
     solid = ~_SEPARATOR[raw]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     starts_text = at[:-1][at[:-1] < at[1:]]
     first[starts_text] = solid[starts_text]
-    last = solid.copy()
-    last[:-1] &= ~solid[1:] | first[1:]
-    return np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first)
 
 
-def word_hashes(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of the chunk, and for each text the index of its first word (and the end)."""
-    global _BYTE_VALUE
-    if _BYTE_VALUE is None:
-        _BYTE_VALUE = seeds(256, 7)[_LOWER]
-    starts, _ = word_spans(raw, at)
+def span_hashes(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to the next one, separators left out."""
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
+        return np.zeros(0, np.uint64)
     power, inverse = _powers(len(raw))
     values = _BYTE_VALUE[raw]
     values *= power[: len(raw)]
-    values[_SEPARATOR[raw]] = 0
-    hashes = mix(np.add.reduceat(values, starts) * inverse[starts])
-    return hashes, np.searchsorted(starts, at)
+    return mix(np.add.reduceat(values, starts) * inverse[starts])
+
+
+def word_hashes(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of the chunk, and for each text the index of its first word (and the end)."""
+    starts = word_starts(raw, at)
+    return span_hashes(raw, starts), np.searchsorted(starts, at)
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -115,7 +123,7 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
         joined = mix(joined)
         for a, b in zip(first[:-1], first[1:], strict=True):
             if b - a >= length:
-                yield np.unique(joined[a : b - length + 1])
+                yield distinct(joined[a : b - length + 1])
             elif b > a:
                 yield mix((words[a:b] * factors[: b - a]).sum(keepdims=True) + np.uint64(b - a))
             else:
