@@ -128,3 +128,23 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield mix((words[a:b] * factors[: b - a]).sum(keepdims=True) + np.uint64(b - a))
             else:
                 yield np.zeros(0, np.uint64)
+
+
+_PLAIN = np.where(_SEPARATOR, np.uint8(32), _LOWER)
+
+
+def ngram_bins(raw: np.ndarray, at: np.ndarray, length: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bin below 2 ** ``bits`` for every run of ``length`` bytes inside a text, and the text's number.
+
+    A-Z count as lower case and all white space as a space.
+    """
+    n = max(0, len(raw) - length + 1)
+    codes = np.zeros(n, np.uint64)
+    letters = _PLAIN[raw]
+    for k in range(length):
+        codes <<= np.uint64(8)
+        codes |= letters[k : k + n]
+    bins = ((codes + np.uint64(length)) * _BASE >> np.uint64(64 - bits)).astype(np.int32)
+    text = np.repeat(np.arange(len(at) - 1, dtype=np.int32), np.diff(at))
+    inside = text[:n] == text[length - 1 : length - 1 + n]
+    return bins[inside], text[:n][inside]
