@@ -104,11 +104,12 @@ def with_next_document(documents: DataFrame, id_col: str, text_col: str) -> Data
     )
 
 
-def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", radius: int = 3) -> DataFrame:
     """How a document's fingerprint holds up when its last third is replaced, beside an unrelated document's.
 
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint`` and ``edited_fingerprint`` (16
-    hexadecimal digits), ``near_edited`` and ``near_next`` (shares of equal bits). The edited text has, in
+    hexadecimal digits), ``near_edited`` and ``near_next`` (shares of equal bits), and ``n_near``, how many
+    other fingerprints in the table lie within ``radius`` bits. The edited text has, in
     place of its last third, the first as many characters of the next document (see
     ``with_next_document``).
 
@@ -127,8 +128,10 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
     value = lambda k: F.max(F.when(F.col("edit") == k, F.col("fingerprint")))
     found = staged(simhash(texts, [*keys, "edit"], "text").groupBy(*keys).agg(value(0).alias("own"), value(1).alias("edited")))
     others = found.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("own").alias("next"))
+    pairs = staged(fingerprints_within(found, "own", radius))
+    near = pairs.select("a").union(pairs.select("b")).groupBy(F.col("a").alias("own")).agg(F.count(F.lit(1)).alias("n_near"))
     text = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return found.join(others, "next_id").select(
+    return found.join(others, "next_id").join(near, "own", "left").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -136,4 +139,5 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
         text("edited").alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         likeness(F.col("own"), F.col("next")).alias("near_next"),
+        F.coalesce("n_near", F.lit(0)).alias("n_near"),
     )

@@ -46,23 +46,23 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0).take(row), pa.array(keys.view(np.int64)), pa.array(kinds)], ["first", "key", "kind"])
 
 
-def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40) -> DataFrame:
-    """Every document's text without the lines that an earlier line equals or differs from by one edit.
+def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40) -> DataFrame:
+    """The lines of each document that an earlier line equals or differs from by one edit.
 
-    Returns ``doc_id``, ``text``, ``n_lines`` and ``dropped`` (lines removed). An edit inserts, deletes or
-    replaces one character. Earlier means a smaller document id, then a smaller line number; an earlier
-    line counts even if it is itself removed. Lines shorter than ``min_chars`` characters always stay: they
-    repeat by chance.
+    Returns ``id`` and ``gone`` (numbers of those lines, from 0) for each document that has some. An edit
+    inserts, deletes or replaces one character. Earlier means a smaller document id, then a smaller line
+    number; an earlier line counts even if it is itself repeated. Lines shorter than ``min_chars``
+    characters do not count: they repeat by chance.
 
     Equal lines are one class. Two lines one edit apart agree in their first or their last half, so only
     classes that share a half with another emit their deletion variants. Variants are joined as hashed keys,
     of which each needs only its earliest lines, and what they propose is confirmed by edit distance.
 
-    A null text stays null and has no lines; an empty one has one empty line. Rows that repeat an id are one document, so
-    they do not count as repeats of each other. Other columns play no part.
+    Rows that repeat an id are one document, so they do not count as repeats of each other. A null or empty
+    text has no line to report. Other columns play no part.
     """
     docs = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    spark_kind = documents.schema[id_col].dataType.simpleString()
+    kind = documents.schema[id_col].dataType.simpleString()
     every = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words")).where(F.length("words") >= min_chars)
     n = F.length("words")
 
@@ -87,7 +87,7 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     # The texts of those classes, each read at its first line.
     at = F.struct("doc_id", "line")
     texts = staged(every.select(at.alias("first"), "words").join(bounded_broadcast(near, BROADCAST_LINES), "first", "left_semi").dropDuplicates(["first"]))
-    keyed = texts.mapInArrow(_line_keys, f"first struct<doc_id:{spark_kind},line:int>, key long, kind byte")
+    keyed = texts.mapInArrow(_line_keys, f"first struct<doc_id:{kind},line:int>, key long, kind byte")
     role = F.when(F.col("kind") == WHOLE, 0).otherwise(1)
     keys = staged(keyed.select("first", "key", role.alias("role"), (F.col("kind") == GAP).alias("gap")).distinct())
     earliest = keys.groupBy("key", "gap").agg(
@@ -105,18 +105,29 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
 
     marked = classes.join(confirmed.withColumn("edited", F.lit(True)), "first", "left")
     repeated = marked.where(F.col("edited") | (F.col("first") != F.col("last"))).select("a", "b", "first", "edited")
-    gone = (
+    return (
         lines.select("at", "a", "b")
         .join(repeated, ["a", "b"])
         .where(F.col("edited") | (F.col("at") != F.col("first")))
         .groupBy(F.col("at.doc_id").alias("id"))
         .agg(F.collect_set("at.line").alias("gone"))
     )
-    split = docs.join(gone, F.col("doc_id") == F.col("id"), "left").withColumn("lines", F.split("text", "\n"))
-    kept = F.filter("lines", lambda _, k: ~F.array_contains("gone", k))
-    return split.select(
-        "doc_id",
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("dropped"),
-    )
+
+
+def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40) -> DataFrame:
+    """The documents, all columns kept, with the lines taken out of their texts that ``repeated_lines`` finds.
+
+    Two columns are added (and replace any of these names): ``n_lines``, as before, and ``dropped``, the
+    number of lines removed. A null text stays null and has no lines; an empty one has one empty line.
+    """
+    gone = repeated_lines(documents, id_col, text_col, min_chars).toDF("_id", "_gone")
+    joined = documents.join(gone, F.col(id_col) == F.col("_id"), "left")
+    lines = F.split(F.col(text_col), "\n")
+    kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_gone", k)), "\n")
+    return joined.withColumns(
+        {
+            text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept),
+            "n_lines": F.coalesce(F.size(lines), F.lit(0)),
+            "dropped": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")),
+        }
+    ).drop("_id", "_gone")
