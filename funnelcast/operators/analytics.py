@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..functions import payload
 from ..functions.dates import day, first_of_month, monday_of_week
-from .joins import hot_key_rows, hot_keys, lookup_join
+from .components import connected_components
+from .joins import lookup_join
 from .sequencing import session_numbers
 
 SESSION_GAP_SECONDS = 1800
@@ -116,46 +117,18 @@ def install_cohort_retention(first_install_table: DataFrame, app_events: DataFra
     )
 
 
-def shared_order_device_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
+def shared_order_device_components(links: DataFrame) -> DataFrame:
     """Connected device groups, linking devices whose valid bookings name the same order id.
 
-    ``links`` holds distinct (device_id, id) pairs. Each round gives every order id the smallest
-    label among its devices and every device the smallest label among its orders; labels start
-    as the device ids, so a fixed point labels each group with its smallest device id. Rounds
-    are joins and group-bys (no pairs of devices are ever built), and each round's labels are
-    checkpointed to cut the lineage.
+    ``links`` holds (device_id, id) pairs. Devices and orders are the nodes of one graph, so no pair of
+    devices is ever built. Device nodes sort before order nodes, which makes the smallest value of a
+    group its smallest device id.
     """
-    edges = links.select("device_id", "id").distinct().checkpoint()
-    labels = edges.select("device_id").distinct().select("device_id", F.col("device_id").alias("label"))
-    # Devices with very many orders and orders on very many devices are found once; every
-    # round joins them by broadcast of their labels.
-    threshold = hot_key_rows(edges)
-    hot_devices = hot_keys(edges, "device_id", threshold)
-    hot_orders = hot_keys(edges, "id", threshold)
-    for _ in range(max_rounds):
-        per_order = (
-            lookup_join(edges, labels, "device_id", how="inner", hot=hot_devices)
-            .groupBy("id")
-            .agg(F.min("label").alias("olabel"))
-        )
-        new = (
-            lookup_join(edges, per_order, "id", how="inner", hot=hot_orders)
-            .groupBy("device_id")
-            .agg(F.min("olabel").alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), on="device_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (
-        labels.join(sizes, on="label")
-        .where(F.col("component_size") >= 2)
-        .select("device_id", F.col("label").alias("component_id"), F.col("component_size").cast("bigint"))
-    )
+    nodes = links.select(F.concat(F.lit("d"), "device_id").alias("device"), F.concat(F.lit("o"), "id").alias("order"))
+    groups = connected_components(nodes, "device", "order").where(F.col("node").startswith("d"))
+    labels = groups.select(F.expr("substring(node, 2)").alias("device_id"), F.expr("substring(component, 2)").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
+    return labels.join(sizes.where(F.col("component_size") >= 2), on="component_id").select("device_id", "component_id", "component_size")
 
 
 def approx_daily_distinct_devices(app_events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -257,7 +230,8 @@ def booking_forecast(
     cost; the response is the least-squares slope of daily bookings on daily cost over the whole
     report, used when the channel has ``min_paid_days`` days with cost and its cost varies.
     forecast = max(0, baseline bookings + slope × (planned cost − baseline cost)); without
-    planned spend for a day, the planned cost is the baseline cost.
+    planned spend for a day, the planned cost is the baseline cost. Channels with rows in those weeks or
+    with planned spend get a forecast.
     """
     keys = ["source", "ad_category"]
     daily = report.groupBy("date", *keys).agg(
@@ -280,7 +254,8 @@ def booking_forecast(
         .otherwise(F.lit(0.0))
         .alias("slope"),
     )
-    channels = recent.select(*keys).distinct()
+    ahead = planned_spend.where(F.col("date") > last_day).where(F.col("date") <= F.date_add(last_day, horizon_days))
+    channels = recent.select(*keys).union(ahead.select(*keys)).distinct()
     future = channels.select(
         *keys, F.explode(F.sequence(F.date_add(last_day, 1), F.date_add(last_day, horizon_days))).alias("date")
     ).withColumn("dow", F.dayofweek("date"))

@@ -312,7 +312,7 @@ def statements_for(cfg: FunnelConfig) -> dict[str, str]:
                     AND b.ad_no_ad IS NOT DISTINCT FROM a.ad_no_ad AND b.ad_category IS NOT DISTINCT FROM a.ad_category""",
         "spend_without_traffic": s(
             f"""SELECT s.date, s.source, s.ad_category, s.ad_clicks, s.cost FROM ds s
-               WHERE s.date < {asof} AND NOT EXISTS (
+               WHERE s.date >= {rs} AND s.date < {asof} AND NOT EXISTS (
                  SELECT 1 FROM j2 x WHERE x.date = s.date AND x.source = s.source AND x.ad_category = s.ad_category)""",
             "ds", "j2",
         ),

@@ -201,7 +201,7 @@ def spend_without_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report-window spend that no traffic, install, booking or revenue row shares a key with."""
     f = _facts(spark, data_dir, report_window=True)
     return audits.spend_without_traffic(
-        f.daily_ad_spend().where(F.col("date") < F.lit(f.cfg.resolved_as_of())),
+        f.daily_ad_spend().where(F.col("date").between(F.lit(f.cfg.report_start), F.date_sub(F.lit(f.cfg.resolved_as_of()), 1))),
         f.daily_traffic(),
         f.installs_and_bookings(),
         f.weighted_revenue(),

@@ -1,7 +1,8 @@
 """Runnable jobs of the funnel report and its steps: each takes a session and a data folder.
 
 Every job reads the feeds of ``data_dir`` with their declared schemas and returns a lazy
-DataFrame; parameters come from the session (see ``settings``).
+DataFrame; parameters come from the session (see ``settings``). The report, the priced conversions and the
+aligned bookings are also written, as a new version of their table that replaces the last one.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import attribution, blend, conversions, installs, orders, traffic
 from ..operators.report import ReportFacts
+from ..sources.store import VersionedTable
 from ..sources.tables import FunnelTables
-from .settings import job_config
+from .settings import job_config, state_dir
 
 
 def _facts(spark: SparkSession, data_dir: str, report_window: bool = False) -> ReportFacts:
@@ -25,9 +27,15 @@ def _tables(spark: SparkSession, data_dir: str) -> FunnelTables:
 # -- the report -------------------------------------------------------------------------------
 
 
+def _written(spark: SparkSession, data_dir: str, job: str, rows: DataFrame) -> DataFrame:
+    """``rows`` as the new version of the job's table, read back; readers see it in place of the last one."""
+    table = VersionedTable(spark, state_dir(spark, job, data_dir))
+    return table.read(table.write(rows))
+
+
 def funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily funnel per day, source label, paid flag, platform and category, before ``as_of``."""
-    return _facts(spark, data_dir, report_window=True).funnel_report()
+    """Write the daily funnel per day, source label, paid flag, platform and category, before ``as_of``."""
+    return _written(spark, data_dir, "funnel_report", _facts(spark, data_dir, report_window=True).funnel_report())
 
 
 def funnel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +88,8 @@ def allocate_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unified conversion with the CRM measures of its order id (fan-out kept)."""
-    return _conversion_revenue(_facts(spark, data_dir))
+    """Write each unified conversion with the CRM measures of its order id (fan-out kept)."""
+    return _written(spark, data_dir, "conversion_revenue", _conversion_revenue(_facts(spark, data_dir)))
 
 
 def unify_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +138,8 @@ def attributed_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def installs_and_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attributed bookings aligned with same-day installs of the same source and platform."""
-    return _facts(spark, data_dir).installs_and_bookings()
+    """Write attributed bookings aligned with same-day installs of the same source and platform."""
+    return _written(spark, data_dir, "installs_and_bookings", _facts(spark, data_dir).installs_and_bookings())
 
 
 def install_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

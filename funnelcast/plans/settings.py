@@ -14,6 +14,7 @@ application:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from dataclasses import replace
 
@@ -45,12 +46,16 @@ def job_config(spark: SparkSession, base: FunnelConfig = DEFAULT_CONFIG) -> Funn
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder, if one is configured."""
+    """The checkpoint folder that was configured, if any, the same in every application.
+
+    Spark itself checkpoints into a subfolder with a new random name for each application.
+    """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
+    found = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if found:
         return found
-    return sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    own = sc.getCheckpointDir()
+    return own.rstrip("/").rpartition("/")[0] if own else None
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -67,6 +72,16 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/") + "/funnelcast"
 
 
+def state_dir(spark: SparkSession, job: str, data_dir: str, cfg: FunnelConfig | None = None) -> str:
+    """The folder in which ``job`` keeps its state for the feeds of ``data_dir``, the same in every run.
+
+    State that depends on the configuration lies in a folder of its own for each, so a changed date or
+    rule starts from the feeds again.
+    """
+    key = hashlib.sha256(f"{data_dir.rstrip('/')}\n{cfg!r}".encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/{job}/{key}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -1,5 +1,6 @@
 """Runnable streaming jobs: each streams the feeds of a data folder to completion (an
-``availableNow`` trigger) into a fresh output folder and returns the resulting table."""
+``availableNow`` trigger) into the job's state folder and returns the resulting table. A later run, also
+of another application, goes on where the last one ended and reads only new files."""
 
 from __future__ import annotations
 
@@ -8,31 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.installs import first_installs
 from ..sources.tables import FunnelTables
 from ..streaming import jobs
-from .settings import job_config, run_dir
+from .settings import job_config, state_dir
 
 
 def streaming_daily_app_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily clicks per source and platform kept by a stateful stream."""
-    return jobs.run_daily_app_clicks(spark, data_dir, run_dir(spark, "streaming_daily_app_clicks"), job_config(spark))
+    return jobs.run_daily_app_clicks(spark, data_dir, state_dir(spark, "streaming_daily_app_clicks", data_dir, job_config(spark)), job_config(spark))
 
 
 def streaming_app_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking counts per event time, day, category and device from partial counts."""
-    return jobs.run_app_bookings(spark, data_dir, run_dir(spark, "streaming_app_bookings"), job_config(spark))
+    return jobs.run_app_bookings(spark, data_dir, state_dir(spark, "streaming_app_bookings", data_dir, job_config(spark)), job_config(spark))
 
 
 def streaming_event_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events attributed to their device's first install by a stream-static join."""
     cfg = job_config(spark)
     fi = first_installs(FunnelTables(spark, data_dir).installs, cfg)
-    return jobs.run_event_attribution(spark, data_dir, fi, run_dir(spark, "streaming_event_attribution"), cfg)
+    return jobs.run_event_attribution(spark, data_dir, fi, state_dir(spark, "streaming_event_attribution", data_dir, cfg), cfg)
 
 
 def streaming_crm_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state per CRM order kept by merging each micro-batch."""
-    return jobs.run_crm_order_state(spark, data_dir, run_dir(spark, "streaming_crm_order_state"))
+    return jobs.run_crm_order_state(spark, data_dir, state_dir(spark, "streaming_crm_order_state", data_dir))
 
 
 def streaming_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time, late and very late arrivals per event day kept by a stateful stream."""
-    return jobs.run_late_arrivals(spark, data_dir, run_dir(spark, "streaming_late_arrivals"))
+    return jobs.run_late_arrivals(spark, data_dir, state_dir(spark, "streaming_late_arrivals", data_dir))

@@ -8,7 +8,11 @@ overwritten in place: replacing means writing a new version, merging means commi
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +20,15 @@ from pyspark.sql import functions as F
 from ..operators import merges
 from ..operators.report import ReportFacts
 from ..sources.schemas import REQUIRED_COLUMNS, SCHEMAS, TABLE_NAMES
-from ..sources.store import VersionedTable
-from ..sources.tables import FunnelTables, read_table, tables_from_frames
-from .settings import job_config, run_dir, work_dir
+from ..sources.store import VersionedTable, list_data_files
+from ..sources.tables import FunnelTables, read_table, table_path, tables_from_frames
+from .settings import job_config, run_dir, state_dir
 
 
-def _folder_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def _batch_id(spark: SparkSession, data_dir: str, table: str) -> int:
+    """A number for the feed's present files, so that a rerun over the same files is the same batch."""
+    files = list_data_files(spark, table_path(data_dir, table))
+    return int(hashlib.sha256(repr(files).encode()).hexdigest()[:12], 16)
 
 
 def reject_reason(table: str):
@@ -68,17 +74,17 @@ def raw_input_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_install_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the install feed as one batch into a fresh device table and return it."""
+    """Merge the install feed as it stands into the device table kept from earlier runs, and return it."""
     cfg = job_config(spark)
-    store = merges.DistinctRowStore(spark, run_dir(spark, "first_install_upsert"), merges.INSTALL_ROW)
-    store.merge(merges.install_batch(FunnelTables(spark, data_dir).installs, cfg), batch_id=0)
+    store = merges.DistinctRowStore(spark, state_dir(spark, "first_install_upsert", data_dir, cfg), merges.INSTALL_ROW)
+    store.merge(merges.install_batch(FunnelTables(spark, data_dir).installs, cfg), _batch_id(spark, data_dir, "installs"))
     return merges.first_install_state(store.rows(_schema("installs", merges.INSTALL_ROW)))
 
 
 def crm_order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the CRM feed as one batch into a fresh order table and return it."""
-    store = merges.DistinctRowStore(spark, run_dir(spark, "crm_order_state_upsert"), merges.CRM_ROW)
-    store.merge(merges.crm_batch(FunnelTables(spark, data_dir).crm_orders), batch_id=0)
+    """Merge the CRM feed as it stands into the order table kept from earlier runs, and return it."""
+    store = merges.DistinctRowStore(spark, state_dir(spark, "crm_order_state_upsert", data_dir), merges.CRM_ROW)
+    store.merge(merges.crm_batch(FunnelTables(spark, data_dir).crm_orders), _batch_id(spark, data_dir, "crm_orders"))
     return merges.crm_order_state(store.rows(_schema("crm_orders", merges.CRM_ROW)))
 
 
@@ -91,7 +97,7 @@ def _schema(table: str, columns: list[str]):
 
 def clean_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deduplicated event table as a new version, partitioned by event day."""
-    table = VersionedTable(spark, f"{work_dir(spark)}/clean_app_events/{_folder_key(data_dir)}")
+    table = VersionedTable(spark, state_dir(spark, "clean_app_events", data_dir))
     cleaned = merges.clean_app_events(FunnelTables(spark, data_dir).app_events)
     # Range partitioning on (day, device) gives each task a contiguous run of days, so a day is
     # written as a few files, while a day larger than one task is still split across tasks.
@@ -129,9 +135,6 @@ def _plain_path(path: str) -> str:
 
 def file_listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     """Data files of every feed as a DataFrame, and a map from plain path to readable path."""
-    from ..sources.store import list_data_files
-    from ..sources.tables import table_path
-
     rows, readable = [], {}
     for name in FEED_KEYS:
         for path, length, mtime in list_data_files(spark, table_path(data_dir, name)):
@@ -174,89 +177,107 @@ def affected_days(t: FunnelTables, changed_keys: DataFrame, cfg) -> list | None:
     return sorted(r["date"] for r in all_days.collect() if r["date"] is not None)
 
 
-def _day_filter(col, days: list):
-    """``col`` (a date or timestamp) falls on one of ``days``, as ranges that reach the scan."""
-    import datetime as _dt
+MAX_RANGES = 64
+
+
+def _day_filter(col, days: list[dt.date]):
+    """``col`` (a date or timestamp) falls on one of ``days``, or on a day between two of them.
+
+    The days are merged into at most ``MAX_RANGES`` ranges, closing the narrowest gaps first, so the
+    condition stays short enough to reach the scan however many days there are.
+    """
+    if not days:
+        return F.lit(False)
+    gaps = sorted(range(1, len(days)), key=lambda k: days[k - 1] - days[k])[: MAX_RANGES - 1]
+    cuts = [0, *sorted(k for k in gaps if days[k] - days[k - 1] > dt.timedelta(days=1)), len(days)]
+    ranges = [(days[a], days[b - 1] + dt.timedelta(days=1)) for a, b in zip(cuts, cuts[1:], strict=False)]
+    return reduce(or_, [(col >= F.lit(a).cast("timestamp_ntz")) & (col < F.lit(b).cast("timestamp_ntz")) for a, b in ranges])
+
+
+def _report_rows(spark: SparkSession, report: VersionedTable, days: DataFrame) -> DataFrame:
+    """The report: of every day in ``days`` (date, version), the rows that its version wrote."""
+    versions = [r["version"] for r in days.select("version").distinct().collect()]
+    parts = [
+        report.read(v).join(F.broadcast(days.where(F.col("version") == v).select("date")), "date", "left_semi") for v in sorted(versions)
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else report.read()
 
-    cond = F.lit(False)
-    for d in days:
-        lo = F.lit(d).cast("timestamp_ntz")
-        hi = F.lit(d + _dt.timedelta(days=1)).cast("timestamp_ntz")
-        cond = cond | ((col >= lo) & (col < hi))
-    return cond
 
+def refresh_report(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Bring the report table under ``folder`` up to date with the feeds of ``data_dir``.
 
-def refresh_report(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
-    """Bring the report table under ``state_dir`` up to date with the feeds of ``data_dir``.
+    The feeds' files are listed and compared with the listing of the last committed run: only new,
+    changed and removed files are read, to collect the days, devices and order ids they touch
+    (removed and changed files through the key index kept from earlier runs). Only report days reached
+    by those keys are recomputed, from the rows of those days, and only they are written. A table of days
+    says which version holds each day's rows. The listing also records the as-of day; when it
+    moves, the days that it passes are recomputed or dropped.
 
-    The feeds' files are listed and compared with the listing of the last committed run: only
-    new, changed and removed files are read, to collect the days, devices and order ids they
-    touch (removed and changed files through the key index kept from earlier runs). Only report
-    days reached by those keys are recomputed, from the rows of those days; the other days are
-    carried over. The listing, the key index and the report are written under one version number
-    and a version counts only when all three are complete, so a run stopped at any point is
-    simply redone by the next one.
+    The listing, the key index, the report rows and the table of days are written under one version number,
+    and a version counts only when all are complete, so a run stopped at any point is simply redone
+    by the next one.
     """
     cfg = job_config(spark)
     t = FunnelTables(spark, data_dir)
-    files_t = VersionedTable(spark, f"{state_dir}/files")
-    keys_t = VersionedTable(spark, f"{state_dir}/keys")
-    report_t = VersionedTable(spark, f"{state_dir}/report")
-    committed = sorted(set(files_t._versions()) & set(keys_t._versions()) & set(report_t._versions()))
+    files_t, keys_t, report_t, days_t = tables = [VersionedTable(spark, f"{folder}/{n}") for n in ("files", "keys", "report", "days")]
+    committed = sorted(set.intersection(*[set(table._versions()) for table in tables]))
+    as_of = cfg.resolved_as_of()
     listing, readable = file_listing(spark, data_dir)
+    listing = listing.union(spark.createDataFrame([("as_of", as_of.isoformat(), 0, 0)], FILES_SCHEMA))
     current = {(r["input"], r["path"]): (r["length"], r["mtime"]) for r in listing.collect()}
 
     if committed:
         prev_files = {(r["input"], r["path"]): (r["length"], r["mtime"]) for r in files_t.read(committed[-1]).collect()}
-        prev_keys = keys_t.read(committed[-1])
+        prev_keys, prev_days = keys_t.read(committed[-1]), days_t.read(committed[-1])
     else:
         prev_files, prev_keys = {}, spark.createDataFrame([], KEYS_SCHEMA)
+        prev_days = spark.createDataFrame([], "date date, version long")
     fresh_files = [k for k, v in current.items() if prev_files.get(k) != v]
     gone_files = [k for k, v in prev_files.items() if current.get(k) != v]
     if committed and not fresh_files and not gone_files:
-        # No feed file was added, changed or removed: the committed table is current.
-        return report_t.read(committed[-1])
+        return _report_rows(spark, report_t, prev_days)
 
-    new_keys = None
-    for name in FEED_KEYS:
-        part = file_keys(spark, name, [readable[p] for (i, p) in fresh_files if i == name])
-        new_keys = part if new_keys is None else new_keys.unionByName(part)
-    gone = spark.createDataFrame([(i, p) for i, p in gone_files], "input string, path string")
+    parts = [file_keys(spark, name, [readable[p] for (i, p) in fresh_files if i == name]) for name in FEED_KEYS]
+    new_keys = reduce(DataFrame.unionByName, parts)
+    gone = spark.createDataFrame(gone_files, "input string, path string")
     old_keys_of_gone = prev_keys.join(gone, on=["input", "path"], how="left_semi")
     kept_keys = prev_keys.join(gone, on=["input", "path"], how="left_anti")
 
     days = None if not committed else affected_days(t, new_keys.unionByName(old_keys_of_gone), cfg)
     if days is None:
-        fresh = ReportFacts(t, cfg, report_window=True).funnel_report()
+        recomputed = ReportFacts(t, cfg, report_window=True).funnel_report()
+        kept_days = prev_days.limit(0)
     else:
+        before = next(dt.date.fromisoformat(p) for i, p in prev_files if i == "as_of")
+        first, last = sorted((before, as_of))
+        days = sorted({*days, *(first + dt.timedelta(days=k) for k in range((last - first).days))})
         frames = {
             "app_events": t.app_events.where(_day_filter(F.col("event_datetime"), days)),
             "tracker_clicks": t.tracker_clicks.where(_day_filter(F.col("click_datetime"), days)),
-            "web_sessions": t.web_sessions.where(F.col("date").isin(*[F.lit(d) for d in days]) if days else F.lit(False)),
-            "ad_spend": t.ad_spend.where(F.col("date").isin(*[F.lit(d) for d in days]) if days else F.lit(False)),
+            "web_sessions": t.web_sessions.where(_day_filter(F.col("date"), days)),
+            "ad_spend": t.ad_spend.where(_day_filter(F.col("date"), days)),
             "installs": t.installs,
             "crm_orders": t.crm_orders,
             "spheres": t.spheres,
         }
-        in_days = F.col("date").isin(*[F.lit(d) for d in days]) if days else F.lit(False)
-        recomputed = ReportFacts(tables_from_frames(spark, **frames), cfg, report_window=True).funnel_report().where(in_days)
-        fresh = report_t.read(committed[-1]).where(~in_days).unionByName(recomputed)
-
-    names = [
-        int(n[2:])
-        for tbl in (files_t, keys_t, report_t)
-        for n in tbl._fs.children(tbl.path)
-        if n.startswith("v=")
-    ]
-    version = (max(names) + 1) if names else 1
+        changed = F.broadcast(spark.createDataFrame([(d,) for d in days], "date date"))
+        report = ReportFacts(tables_from_frames(spark, **frames), cfg, report_window=True).funnel_report()
+        recomputed = report.join(changed, "date", "left_semi").select(report.columns)
+        kept_days = prev_days.join(changed, "date", "left_anti")
+
+    version = max([int(n[2:]) for table in tables for n in table._fs.children(table.path) if n.startswith("v=")], default=0) + 1
     listing.write.mode("errorifexists").parquet(files_t.version_path(version))
     kept_keys.unionByName(new_keys).write.mode("errorifexists").parquet(keys_t.version_path(version))
-    fresh.write.mode("errorifexists").parquet(report_t.version_path(version))
+    recomputed.write.mode("errorifexists").parquet(report_t.version_path(version))
+    written = report_t.read(version).select("date", F.lit(version).cast("long").alias("version")).distinct()
+    kept_days.unionByName(written).coalesce(1).write.mode("errorifexists").parquet(days_t.version_path(version))
     changes = spark.createDataFrame([(d,) for d in (days or [])], "date date")
-    changes.write.mode("errorifexists").parquet(f"{state_dir}/recomputed_days/v={version:010d}")
-    return report_t.read(version)
+    changes.write.mode("errorifexists").parquet(f"{folder}/recomputed_days/v={version:010d}")
+    return _report_rows(spark, report_t, days_t.read(version))
 
 
 def funnel_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report table kept up to date run after run (days recomputed only when their inputs change)."""
-    return refresh_report(spark, data_dir, f"{work_dir(spark)}/funnel_report_incremental/{_folder_key(data_dir)}")
+    # The as-of day is followed inside the state; any other change of the configuration starts anew.
+    cfg = replace(job_config(spark), as_of=None)
+    return refresh_report(spark, data_dir, state_dir(spark, "funnel_report_incremental", data_dir, cfg))

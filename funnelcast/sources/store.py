@@ -60,6 +60,16 @@ class _Fs:
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _Fs(spark).exists(path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file and not a folder."""
+    fs, p = _Fs(spark)._path(path)
+    return bool(fs.getFileStatus(p).isFile())
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, length, modification time) of the data files under ``path`` (a file or folder)."""
     return _Fs(spark).data_files(path)

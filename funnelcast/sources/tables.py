@@ -8,13 +8,13 @@ into NULLs. Only the declared columns are selected; Catalyst prunes the rest at
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from .schemas import SCHEMAS
+from .store import path_exists
 
 
 class InputSchemaError(ValueError):
@@ -23,12 +23,10 @@ class InputSchemaError(ValueError):
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of feed ``name`` in ``data_dir``: ``<name>.parquet`` or a ``<name>`` folder."""
-    base = data_dir.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    if os.path.isdir(f"{base}/{name}"):
-        return f"{base}/{name}"
+    spark = SparkSession.active()
+    for candidate in (f"{data_dir.rstrip('/')}/{name}.parquet", f"{data_dir.rstrip('/')}/{name}"):
+        if path_exists(spark, candidate):
+            return candidate
     raise InputSchemaError(f"input table {name!r} not found in {data_dir}")
 
 

@@ -29,24 +29,25 @@ from ..functions.dates import day, ts_on_or_after
 from ..operators import attribution, audits
 from ..operators.merges import CRM_ROW, DistinctRowStore, crm_batch, crm_order_state
 from ..sources.schemas import SCHEMAS
-from ..sources.store import BatchLog
+from ..sources.store import BatchLog, is_file
+from ..sources.tables import table_path
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of feed ``table`` arriving in ``folder``.
+def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Stream the Parquet files of feed ``table`` in ``folder``, in any layout that ``read_table`` reads.
 
-    Files named ``<table>.parquet`` or placed in a ``<table>`` subfolder are picked up; the
-    declared schema is enforced.
+    The declared schema is enforced and a missing feed is an error. ``spark.funnelcast.maxFilesPerTrigger``
+    limits the files of a micro-batch; by default a micro-batch takes all that have arrived.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    import os
-
-    sub = f"{folder.rstrip('/')}/{table}"
-    if "://" not in folder and os.path.isdir(sub):
-        return reader.parquet(sub)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    most = spark.conf.get("spark.funnelcast.maxFilesPerTrigger", None)
+    if most:
+        reader = reader.option("maxFilesPerTrigger", int(most))
+    path = table_path(folder, table)
+    if is_file(spark, path):
+        parent, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(path)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -89,7 +90,7 @@ def latest_per_key(log: BatchLog, keys: list[str], schema: T.StructType) -> Data
 
 def run_daily_app_clicks(spark: SparkSession, folder: str, out_dir: str, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     log = BatchLog(spark, f"{out_dir}/table")
-    stream = daily_app_clicks_stream(read_stream(spark, folder, "tracker_clicks", 1), cfg)
+    stream = daily_app_clicks_stream(read_stream(spark, folder, "tracker_clicks"), cfg)
     _run(
         stream.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(df, bid)),
         f"{out_dir}/checkpoint",
@@ -112,7 +113,7 @@ LATE_SCHEMA = T.StructType(
 
 def run_late_arrivals(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     log = BatchLog(spark, f"{out_dir}/table")
-    stream = audits.late_event_arrivals(read_stream(spark, folder, "app_events", 1))
+    stream = audits.late_event_arrivals(read_stream(spark, folder, "app_events"))
     _run(
         stream.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(df, bid)),
         f"{out_dir}/checkpoint",
@@ -141,7 +142,7 @@ def run_app_bookings(spark: SparkSession, folder: str, out_dir: str, cfg: Funnel
     def commit(batch: DataFrame, batch_id: int) -> None:
         log.append(attribution.app_bookings(batch, cfg), batch_id)
 
-    events = read_stream(spark, folder, "app_events", 1)
+    events = read_stream(spark, folder, "app_events")
     _run(events.writeStream.foreachBatch(commit), f"{out_dir}/checkpoint")
     partials = log.read(schema=BOOKINGS_SCHEMA)
     return partials.groupBy(*BOOKING_KEYS).agg(F.sum("bookings").cast("bigint").alias("bookings")).select(
@@ -155,7 +156,7 @@ def run_app_bookings(spark: SparkSession, folder: str, out_dir: str, cfg: Funnel
 def run_event_attribution(
     spark: SparkSession, folder: str, first_installs: DataFrame, out_dir: str, cfg: FunnelConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    events = read_stream(spark, folder, "app_events", 1)
+    events = read_stream(spark, folder, "app_events")
     attributed = attribution.attribute_events(attribution.extract_event_fields(events, cfg), first_installs, cfg)
     _run(attributed.writeStream.format("parquet").option("path", f"{out_dir}/table"), f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/table")
@@ -170,6 +171,6 @@ def run_crm_order_state(spark: SparkSession, folder: str, out_dir: str) -> DataF
     def commit(batch: DataFrame, batch_id: int) -> None:
         store.merge(crm_batch(batch), batch_id)
 
-    _run(read_stream(spark, folder, "crm_orders", 1).writeStream.foreachBatch(commit), f"{out_dir}/checkpoint")
+    _run(read_stream(spark, folder, "crm_orders").writeStream.foreachBatch(commit), f"{out_dir}/checkpoint")
     fields = {f.name: f for f in SCHEMAS["crm_orders"].fields}
     return crm_order_state(store.rows(T.StructType([fields[c] for c in CRM_ROW])))
