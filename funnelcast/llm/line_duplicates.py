@@ -19,31 +19,33 @@ _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 WHOLE, SHORTENED, GAP = 0, 1, 2
 
 
-def deletion_keys(line: str) -> tuple[np.ndarray, np.ndarray]:
+def deletion_keys(line: str, from_start: bool = True, from_end: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashed keys of the line itself and of the line less each single character, and the kind of each key.
 
     A substitution leaves equal strings with a gap at the same place (``GAP``). An insertion makes the longer
-    line, shortened (``SHORTENED``), equal to the other one (``WHOLE``).
+    line, shortened (``SHORTENED``), equal to the other one (``WHOLE``). Only characters of the first half
+    (``from_start``) or the last (``from_end``) are left out if the other half is known to be the same.
     """
     chars = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
     n = len(chars)
     powers = np.full(n, _BASE, np.uint64)
     powers[:1] = 1
     upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(chars) * np.multiply.accumulate(powers), dtype=np.uint64)])
-    without = upto[:-1] + (upto[-1] - upto[1:]) * _INVERSE
-    gaps = mix(without ^ mix(np.arange(n, dtype=np.uint64) + np.uint64(7)))
+    at = np.arange(0 if from_start else (n - 1) // 2, n if from_end else n // 2 + 1)
+    without = upto[at] + (upto[-1] - upto[at + 1]) * _INVERSE
+    gaps = mix(without ^ mix(at.astype(np.uint64) + np.uint64(7)))
     keys = np.concatenate([mix(upto[-1:]), mix(without), gaps])
-    return keys, np.repeat(np.array([WHOLE, SHORTENED, GAP], np.int8), [1, n, n])
+    return keys, np.repeat(np.array([WHOLE, SHORTENED, GAP], np.int8), [1, len(at), len(at)])
 
 
 def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 200):
-            part = batch.slice(start, 200)
-            made = [deletion_keys(line) for line in part.column(1).to_pylist()]
+            number, *columns = batch.slice(start, 200).columns
+            made = [deletion_keys(*line) for line in zip(*(c.to_pylist() for c in columns), strict=True)]
             row = pa.array(np.repeat(np.arange(len(made)), [len(k) for k, _ in made]))
             keys, kinds = (np.concatenate(x) for x in zip(*made, strict=True))
-            yield pa.RecordBatch.from_arrays([part.column(0).take(row), pa.array(keys.view(np.int64)), pa.array(kinds)], ["first", "key", "kind"])
+            yield pa.RecordBatch.from_arrays([number.take(row), pa.array(keys.view(np.int64)), pa.array(kinds)], ["n", "key", "kind"])
 
 
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40) -> DataFrame:
@@ -80,27 +82,39 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         )
     )
     classes = staged(lines.groupBy("a", "b").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.first("halves").alias("halves")))
-    sides = classes.select("first", F.explode("halves").alias("half"))
+    sides = classes.select("first", F.posexplode("halves").alias("side", "half"))
     shared = sides.groupBy("half").agg(F.min("first").alias("x"), F.max("first").alias("y")).where("x != y").select("half")
-    near = staged(sides.join(shared, "half", "left_semi").select("first").distinct())
-
-    # The texts of those classes, each read at its first line.
-    at = F.struct("doc_id", "line")
-    texts = staged(every.select(at.alias("first"), "words").join(bounded_broadcast(near, BROADCAST_LINES), "first", "left_semi").dropDuplicates(["first"]))
-    keyed = texts.mapInArrow(_line_keys, f"first struct<doc_id:{kind},line:int>, key long, kind byte")
-    role = F.when(F.col("kind") == WHOLE, 0).otherwise(1)
-    keys = staged(keyed.select("first", "key", role.alias("role"), (F.col("kind") == GAP).alias("gap")).distinct())
-    earliest = keys.groupBy("key", "gap").agg(
-        F.min(F.when(F.col("role") == 0, F.col("first"))).alias("whole"), F.min(F.when(F.col("role") == 1, F.col("first"))).alias("other")
+    start_shared = F.col("side") % 2 == 0
+    near = staged(
+        sides.join(shared, "half", "left_semi")
+        .groupBy("first")
+        .agg(F.max(~start_shared).alias("from_start"), F.max(start_shared).alias("from_end"))
     )
-    rival = F.when(F.col("gap") | (F.col("role") == 0), F.col("other")).otherwise(F.col("whole"))
-    proposed = keys.join(earliest, ["key", "gap"]).where(rival < F.col("first")).select("first", rival.alias("rival")).distinct()
+
+    # The texts of those classes, each read at its first line and numbered in their order.
+    texts = every.select(F.struct("doc_id", "line").alias("first"), "words").join(bounded_broadcast(near, BROADCAST_LINES), "first")
+    numbered = staged(texts.dropDuplicates(["first"]).orderBy("first").withColumn("n", F.monotonically_increasing_id()))
+    keys = staged(numbered.select("n", "words", "from_start", "from_end").mapInArrow(_line_keys, "n long, key long, kind byte"))
+    gap, whole = F.col("kind") == GAP, F.col("kind") == WHOLE
+    met = (
+        keys.groupBy("key", gap.alias("gap"))
+        .agg(F.min(F.when(whole, F.col("n"))).alias("whole"), F.min(F.when(~whole, F.col("n"))).alias("other"), F.max("n").alias("last"))
+        .where(F.when(F.col("gap"), F.col("other") < F.col("last")).otherwise(F.col("whole").isNotNull() & F.col("other").isNotNull()))
+        .drop("last")
+    )
+    rival = F.when(F.col("gap") | whole, F.col("other")).otherwise(F.col("whole"))
+    few = bounded_broadcast(staged(met), BROADCAST_LINES).withColumnRenamed("key", "met_key")
+    proposed = keys.join(few, (F.col("key") == F.col("met_key")) & (gap == F.col("gap"))).where(rival < F.col("n")).select("n", rival.alias("rival"))
+    lines_of = numbered.select("n", "words")
     confirmed = (
-        proposed.join(texts, "first")
-        .join(texts.toDF("rival", "earlier"), "rival")
+        proposed.distinct()
+        .join(lines_of, "n")
+        .join(lines_of.toDF("rival", "earlier"), "rival")
         .where(F.levenshtein("words", "earlier", 1) >= 0)
-        .select("first")
+        .select("n")
         .distinct()
+        .join(numbered.select("n", "first"), "n")
+        .select("first")
     )
 
     marked = classes.join(confirmed.withColumn("edited", F.lit(True)), "first", "left")
