@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20  # texts are hashed about this many bytes at a time, a longer text by itself
+CHUNK_TEXTS = 1 << 10  # and no more texts than this, so that a matrix with a row for each stays small
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -78,7 +79,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < n:
-        upto = max(row + 1, int(np.searchsorted(at, at[row] + CHUNK_BYTES, side="right")) - 1)
+        upto = max(row + 1, min(row + CHUNK_TEXTS, int(np.searchsorted(at, at[row] + CHUNK_BYTES, side="right")) - 1))
         yield row, raw[at[row] : at[upto]], at[row : upto + 1] - at[row]
         row = upto
 
