@@ -18,6 +18,7 @@ MINIMA = 256  # hash functions per document; two bits of each minimum are kept
 BANDS, BAND_ROWS = 20, 4  # a pair at 0.8 shares no band once in 38,000 times
 SLACK = 0.1  # a candidate's estimate may fall this far short (3.3 deviations) before it is dropped
 ID_BROADCAST_ROWS = 1_000_000
+BLOCK_DOCS = 256
 
 _FACTORS = (seeds(MINIMA, 21) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (seeds(MINIMA, 22) >> np.uint64(32)).astype(np.uint32)
@@ -100,6 +101,48 @@ def _sets(documents: DataFrame, docs: DataFrame, id_col: str, text_col: str, len
     )
 
 
+def links_across(docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents of different ``part`` that have the same ``main``.
+
+    One of the two must be ``apart``. Both sides are dealt to blocks of about ``BLOCK_DOCS`` documents, and each pair
+    of blocks is compared on the full ``shingles`` in one task. Of a document's links to a part, whose
+    members are linked already, one is returned, so the rows grow with the documents and not with their pairs.
+    """
+    sizes = docs.groupBy("main").agg(F.count_if("apart").alias("x"), F.count(F.lit(1)).alias("y"))
+    blocks = lambda side: F.ceil(F.col(side) / BLOCK_DOCS).cast("int")
+    dealt = docs.join(sizes.select("main", blocks("x").alias("x_blocks"), blocks("y").alias("y_blocks")), "main")
+    own = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["main", "doc", "part", "shingles"]
+    x = dealt.where("apart").select(*columns, F.lit(True).alias("asks"), own("x_blocks").alias("i"), every("y_blocks").alias("j"))
+    y = dealt.select(*columns, F.lit(False).alias("asks"), every("x_blocks").alias("i"), own("y_blocks").alias("j"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        asks = np.array(table.column("asks").to_pylist(), bool)
+        doc, part = (table.column(c).combine_chunks() for c in ("doc", "part"))
+        _, group = np.unique(np.array(part.to_pylist()), return_inverse=True)
+        lists = table.column("shingles").combine_chunks()
+        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        sizes = np.diff(ends)
+        others = np.flatnonzero(~asks)
+        held = np.concatenate([np.zeros(0, np.int64), *[values[ends[k] : ends[k + 1]] for k in others]])
+        firsts = np.cumsum(sizes[others]) - sizes[others]
+        a, b = [], []
+        for k in np.flatnonzero(asks):
+            mine = np.sort(values[ends[k] : ends[k + 1]])
+            found = mine[np.minimum(np.searchsorted(mine, held), len(mine) - 1)] == held
+            shared = np.add.reduceat(found, firsts, dtype=np.int64)
+            near = (shared * 100 >= (sizes[k] + sizes[others] - shared) * percent) & (group[others] != group[k])
+            _, one = np.unique(group[others[near]], return_index=True)
+            a += [k] * len(one)
+            b += others[near][one].tolist()
+        return pa.table({"a": doc.take(pa.array(a, pa.int64())), "b": doc.take(pa.array(b, pa.int64()))})
+
+    kind = docs.schema["doc"].dataType.simpleString()
+    return x.union(y).groupBy("main", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -110,9 +153,9 @@ def near_duplicates(
 
     Documents with equal sets are one class and travel as one row. Classes that share a band of minima
     are candidates. At first each class is compared with one fixed class of each of its buckets, which
-    joins most of a large group at a cost that is linear in its size. Only buckets that then still hold
-    several groups compare across them. A candidate pair is dropped if its packed bits say that it is
-    far from similar, and otherwise confirmed on the full sets.
+    joins most of a large group at a cost that is linear in its size. Such a pair is dropped if its packed bits
+    say that it is far from similar, and otherwise confirmed on the full sets. Buckets that then still hold
+    several groups are compared across them, on the full sets and in blocks.
 
     A text that is null, empty or has no words has an empty set and links with nothing. A row without an
     id is a group of its own (null) and kept. Rows that repeat an id are each returned. Other columns of
@@ -152,20 +195,10 @@ def near_duplicates(
     open_buckets = grouped.groupBy("bucket").agg(
         F.min("part").alias("least"), F.max("part").alias("most"), F.min(F.struct(F.xxhash64("doc"), "part"))["part"].alias("main")
     )
-    still = staged(
-        grouped.join(open_buckets.where(F.col("least") != F.col("most")).select("bucket", "main"), "bucket")
-        .join(packed, "doc")
-        .select("bucket", "doc", "part", "packed", (F.col("part") == F.col("main")).alias("in_main"))
-    )
-    apart, rest = still.where(~F.col("in_main")).alias("x"), still.alias("y")
-    across = apart.join(
-        rest,
-        (F.col("x.bucket") == F.col("y.bucket"))
-        & (F.col("x.part") != F.col("y.part"))
-        & (F.col("y.in_main") | (F.col("x.doc") < F.col("y.doc")))
-        & (estimated_similarity(F.col("x.packed"), F.col("y.packed")) >= percent / 100 - SLACK),
-    ).select(*pair("x.doc", "y.doc"))
-    more = confirmed(across.distinct().join(links, ["a", "b"], "left_anti"))
+    still = grouped.join(open_buckets.where(F.col("least") != F.col("most")).select("bucket", "main"), "bucket")
+    open_docs = staged(still.groupBy("main", "doc", "part").agg(F.max(F.col("part") != F.col("main")).alias("apart")))
+    sets = _sets(documents, open_docs.select("doc").distinct(), id_col, text_col, shingle_words).dropDuplicates(["doc"])
+    more = staged(links_across(open_docs.join(sets, "doc"), percent))
 
     final = connected_components(links.union(more), "a", "b").toDF("lead", "component_id")
     member_of = classes.select("n_shingles", "sum_a", "sum_b", F.col("doc").alias("lead")).join(final, "lead", "left")
