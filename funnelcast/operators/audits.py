@@ -318,8 +318,12 @@ EVENT_IDENTITY = ["device_id", "event_name", "event_json", "event_datetime", "ev
 
 
 def duplicate_event_audit(app_events: DataFrame) -> DataFrame:
-    """Per event day: rows, distinct rows, distinct events, exact repeats and re-deliveries."""
-    distinct_rows = app_events.groupBy(*app_events.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Per event day: rows, distinct rows, distinct events, exact repeats and re-deliveries.
+
+    Payloads are compared by digest, so none of them is shuffled.
+    """
+    digested = app_events.withColumn("event_json", F.sha2("event_json", 256))
+    distinct_rows = digested.groupBy(*digested.columns).agg(F.count(F.lit(1)).alias("n"))
     events = distinct_rows.groupBy(*EVENT_IDENTITY).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("dr"))
     per_day = events.groupBy(day("event_datetime").alias("date")).agg(
         F.sum("n").cast("bigint").alias("rows"),
@@ -539,8 +543,10 @@ def null_and_range_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs, distinct values, smallest and largest value as text.
 
     Distinct values are counted from a long (column, value-as-text) table grouped twice, so a
-    wide table costs one shuffle of distinct values instead of one expansion per column.
+    wide table costs one shuffle of distinct values instead of one expansion per column. Values
+    longer than a digest are represented by theirs.
     """
+    short = F.when(F.length("v") > 64, F.sha2("v", 256)).otherwise(F.col("v")).alias("v")
     out = None
     for tname, df in tables.items():
         cols = df.columns
@@ -554,7 +560,7 @@ def null_and_range_profile(tables: dict[str, DataFrame]) -> DataFrame:
         stats = wide.selectExpr("_rows", f"stack({len(cols)}, {stack}) AS (column_name, nn, min_value, max_value)")
         pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cols)
         long = df.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, v)").where(F.col("v").isNotNull())
-        distinct = long.distinct().groupBy("column_name").agg(
+        distinct = long.select("column_name", short).distinct().groupBy("column_name").agg(
             F.count(F.lit(1)).alias("distinct_values")
         )
         one = stats.join(distinct, on="column_name", how="left").select(

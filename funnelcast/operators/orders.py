@@ -110,14 +110,15 @@ def dedupe_orders(economics: DataFrame) -> DataFrame:
     )
 
 
-def conversion_revenue(unified: DataFrame, deduped: DataFrame) -> DataFrame:
+def conversion_revenue(unified: DataFrame, deduped: DataFrame, hot: list | None = None) -> DataFrame:
     """Each conversion with the CRM measures of its order id; fan-out is kept, not corrected.
 
     The event's category wins over the CRM's. An order id that very many conversions share (test
-    bookings reuse ids) is joined by broadcast of its CRM rows instead of by shuffle.
+    bookings reuse ids) is joined by broadcast of its CRM rows instead of by shuffle. ``hot`` may name
+    such ids; otherwise they are looked for in ``unified``, which computes it once more.
     """
     crm = deduped.select("id", F.col("sphere").alias("crm_sphere"), *MEASURES)
-    return lookup_join(unified, crm, "id", how="left").select(
+    return lookup_join(unified, crm, "id", how="left", hot=hot).select(
         "id",
         "date",
         "source",

@@ -8,8 +8,10 @@ aligned bookings are also written, as a new version of their table that replaces
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import attribution, blend, conversions, installs, orders, traffic
+from ..operators.joins import hot_key_rows, hot_keys
 from ..operators.report import ReportFacts
 from ..sources.store import VersionedTable
 from ..sources.tables import FunnelTables
@@ -51,8 +53,16 @@ def label_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- row-level blend and allocation ----------------------------------------------------------
 
 
+def named_order_ids(facts: ReportFacts) -> DataFrame:
+    """The order id of every booking event and web session that names one, before any attribution."""
+    t, cfg = facts.tables, facts.cfg
+    booked = attribution.valid_conversions(attribution.conversion_events(t.app_events, cfg), cfg)
+    return booked.select("id").unionByName(t.web_sessions.where(F.col("id").isNotNull()).select("id"))
+
+
 def _conversion_revenue(facts: ReportFacts) -> DataFrame:
-    return orders.conversion_revenue(_unified(facts), facts.dedupe_orders())
+    ids = named_order_ids(facts)
+    return orders.conversion_revenue(_unified(facts), facts.dedupe_orders(), hot_keys(ids, "id", hot_key_rows(ids)))
 
 
 def _unified(facts: ReportFacts) -> DataFrame:

@@ -98,11 +98,12 @@ def _schema(table: str, columns: list[str]):
 def clean_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deduplicated event table as a new version, partitioned by event day."""
     table = VersionedTable(spark, state_dir(spark, "clean_app_events", data_dir))
-    cleaned = merges.clean_app_events(FunnelTables(spark, data_dir).app_events)
-    # Range partitioning on (day, device) gives each task a contiguous run of days, so a day is
-    # written as a few files, while a day larger than one task is still split across tasks.
-    by_day = cleaned.withColumn("event_day", F.to_date("event_datetime")).repartitionByRange("event_day", "device_id")
-    table.write(by_day, partition_by=("event_day",))
+    # Ranges of (time, device) give each task a contiguous run of days, so a day is written as a few
+    # files, while a day larger than one task is still split. Both are part of an event's identity,
+    # so the deduplication needs no exchange of its own.
+    events = FunnelTables(spark, data_dir).app_events.repartitionByRange("event_datetime", "device_id")
+    cleaned = merges.clean_app_events(events).withColumn("event_day", F.to_date("event_datetime"))
+    table.write(cleaned, partition_by=("event_day",))
     return table.read().select(*merges.EVENT_COLUMNS, "copies")
 
 
