@@ -16,17 +16,18 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Links have no direction; those with a NULL end are left out, repeats and loops change nothing.
 
     Every round contracts the graph: each node merges into whichever of itself and its neighbours
-    comes first in a pseudo-random order, which changes with the round, and links are renamed to the
-    merged nodes. So a long chain shrinks by a constant share per round instead of by one link. A node's
-    final name is found by following its merges, and only then the smallest value under each name. The
-    loop ends when no link is left.
+    comes first in a pseudo-random order, and links are renamed to the merged nodes. So a long chain
+    shrinks by a constant share per round instead of by one link. The order changes every second round:
+    after the first round under an order, all that still surrounds a hub meets the node that the hub
+    merged into, and joins it in the second. A node's final name is found by following its merges,
+    and only then the smallest value under each name. The loop ends when no link is left.
     """
     ends = links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(F.col(a).alias("a"), F.col(b).alias("b"))
     loops = ends.where(F.col("a") == F.col("b")).select(F.col("a").alias("node")).distinct()
     left = staged(ends.where(F.col("a") != F.col("b")).distinct())
     merges: list[DataFrame] = []
     while not left.isEmpty():
-        order = lambda c, turn=len(merges): F.struct(F.xxhash64(F.lit(turn), c).alias("h"), F.col(c).alias("v"))
+        order = lambda c, turn=len(merges) // 2: F.struct(F.xxhash64(F.lit(turn), c).alias("h"), F.col(c).alias("v"))
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         first = both.groupBy("a").agg(F.min(order("b")).alias("m"))
         merge = staged(first.select(F.col("a").alias("node"), F.least("m", order("a"))["v"].alias("into")))
