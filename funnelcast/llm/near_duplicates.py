@@ -102,7 +102,7 @@ def _sets(documents: DataFrame, docs: DataFrame, id_col: str, text_col: str, len
 
 
 def links_across(docs: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between documents of different ``part`` that have the same ``main``.
+    """Links (a, b) between the different ``part`` of similar documents that have the same ``main``.
 
     One of the two must be ``apart``. Both sides are dealt to blocks of about ``BLOCK_DOCS`` documents, and each pair
     of blocks is compared on the full ``shingles`` in one task. Of a document's links to a part, whose
@@ -113,14 +113,14 @@ def links_across(docs: DataFrame, percent: int) -> DataFrame:
     dealt = docs.join(sizes.select("main", blocks("x").alias("x_blocks"), blocks("y").alias("y_blocks")), "main")
     own = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["main", "doc", "part", "shingles"]
+    columns = ["main", "part", "shingles"]
     x = dealt.where("apart").select(*columns, F.lit(True).alias("asks"), own("x_blocks").alias("i"), every("y_blocks").alias("j"))
     y = dealt.select(*columns, F.lit(False).alias("asks"), every("x_blocks").alias("i"), own("y_blocks").alias("j"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         asks = np.array(table.column("asks").to_pylist(), bool)
-        doc, part = (table.column(c).combine_chunks() for c in ("doc", "part"))
+        part = table.column("part").combine_chunks()
         _, group = np.unique(np.array(part.to_pylist()), return_inverse=True)
         lists = table.column("shingles").combine_chunks()
         ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
@@ -137,9 +137,9 @@ def links_across(docs: DataFrame, percent: int) -> DataFrame:
             _, one = np.unique(group[others[near]], return_index=True)
             a += [k] * len(one)
             b += others[near][one].tolist()
-        return pa.table({"a": doc.take(pa.array(a, pa.int64())), "b": doc.take(pa.array(b, pa.int64()))})
+        return pa.table({"a": part.take(pa.array(a, pa.int64())), "b": part.take(pa.array(b, pa.int64()))})
 
-    kind = docs.schema["doc"].dataType.simpleString()
+    kind = docs.schema["part"].dataType.simpleString()
     return x.union(y).groupBy("main", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
@@ -200,10 +200,15 @@ def near_duplicates(
     sets = _sets(documents, open_docs.select("doc").distinct(), id_col, text_col, shingle_words).dropDuplicates(["doc"])
     more = staged(links_across(open_docs.join(sets, "doc"), percent))
 
-    final = connected_components(links.union(more), "a", "b").toDF("lead", "component_id")
-    member_of = classes.select("n_shingles", "sum_a", "sum_b", F.col("doc").alias("lead")).join(final, "lead", "left")
+    joined_parts = connected_components(more, "a", "b").toDF("part", "component")
+    member_of = (
+        classes.select("n_shingles", "sum_a", "sum_b", "doc")
+        .join(groups.toDF("doc", "part"), "doc", "left")
+        .withColumn("part", F.coalesce("part", "doc"))
+        .join(joined_parts, "part", "left")
+    )
     found = signed.select("doc", "n_shingles", "sum_a", "sum_b").join(
-        member_of.select("n_shingles", "sum_a", "sum_b", F.coalesce("component_id", "lead").alias("component_id")),
+        member_of.select("n_shingles", "sum_a", "sum_b", F.coalesce("component", "part").alias("component_id")),
         ["n_shingles", "sum_a", "sum_b"],
         "left",
     )
