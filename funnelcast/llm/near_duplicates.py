@@ -101,16 +101,17 @@ def _sets(documents: DataFrame, docs: DataFrame, id_col: str, text_col: str, len
     )
 
 
-def links_across(docs: DataFrame, percent: int) -> DataFrame:
+def links_across(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between the different ``part`` of similar documents that have the same ``main``.
 
     One of the two must be ``apart``. Both sides are dealt to blocks of about ``BLOCK_DOCS`` documents, and each pair
-    of blocks is compared on the full ``shingles`` in one task. Of a document's links to a part, whose
+    of blocks is compared on the full ``sets`` in one task. Of a document's links to a part, whose
     members are linked already, one is returned, so the rows grow with the documents and not with their pairs.
     """
     sizes = docs.groupBy("main").agg(F.count_if("apart").alias("x"), F.count(F.lit(1)).alias("y"))
     blocks = lambda side: F.ceil(F.col(side) / BLOCK_DOCS).cast("int")
-    dealt = docs.join(sizes.select("main", blocks("x").alias("x_blocks"), blocks("y").alias("y_blocks")), "main")
+    sizes = staged(sizes.select("main", blocks("x").alias("x_blocks"), blocks("y").alias("y_blocks")))
+    dealt = docs.join(bounded_broadcast(sizes, ID_BROADCAST_ROWS), "main").join(sets, "doc")
     own = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     columns = ["main", "part", "shingles"]
@@ -198,7 +199,7 @@ def near_duplicates(
     still = grouped.join(open_buckets.where(F.col("least") != F.col("most")).select("bucket", "main"), "bucket")
     open_docs = staged(still.groupBy("main", "doc", "part").agg(F.max(F.col("part") != F.col("main")).alias("apart")))
     sets = _sets(documents, open_docs.select("doc").distinct(), id_col, text_col, shingle_words).dropDuplicates(["doc"])
-    more = staged(links_across(open_docs.join(sets, "doc"), percent))
+    more = staged(links_across(open_docs, sets, percent))
 
     joined_parts = connected_components(more, "a", "b").toDF("part", "component")
     member_of = (
