@@ -15,7 +15,7 @@ from .small_world import SmallWorld
 
 SHARDS, SHARD_VECTORS = 8, 250_000  # more shards only once each would hold more than so many vectors
 BLOCK_VECTORS = 8_192  # queries that one task sends to one shard
-AUDITED, AUDIT_RECALL = 256, 0.98
+AUDITED, AUDIT_RECALL = 1_024, 0.99
 
 
 def _rows(table: pa.Table) -> np.ndarray:
@@ -27,16 +27,19 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def audited_beam(graph: SmallWorld) -> int:
-    """The narrowest beam that finds nearly all true ten nearest neighbours of a sample of the graph's vectors."""
-    n, k = len(graph.vectors), min(10, len(graph.vectors))
+def audited_beam(graph: SmallWorld, least: float) -> int:
+    """The narrowest beam with which a sample of the graph's vectors finds nearly all that is within ``least``.
+
+    Each is within the bound of itself at least. One whose whole beam is within the bound counts as having
+    found everything, as it is then compared with all vectors.
+    """
+    n = len(graph.vectors)
     sample = np.random.default_rng(3).choice(n, min(n, AUDITED), replace=False)
-    near = graph.vectors[sample] @ graph.vectors.T
-    least = -np.partition(-near, k - 1, axis=1)[:, k - 1] - 1e-6
+    true = (graph.vectors[sample] @ graph.vectors.T >= least).sum(axis=1)
     beam = 32
     while beam < n:
-        found = graph.search(graph.vectors[sample], beam)[1]
-        if (found >= least[:, None]).sum() >= AUDIT_RECALL * (near >= least[:, None]).sum():
+        near = graph.search(graph.vectors[sample], beam)[1] >= least
+        if np.where(near.all(axis=1), true, near.sum(axis=1)).sum() >= AUDIT_RECALL * true.sum():
             break
         beam *= 2
     return beam
@@ -88,7 +91,7 @@ def near_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col: s
     def build(table: pa.Table) -> pa.Table:
         table = table.take(np.random.default_rng(1).permutation(len(table)))
         graph = SmallWorld(_units(_rows(table)).astype(np.float32))
-        own = (graph, audited_beam(graph), table.column("id").to_numpy(), table.column("copies").to_numpy(), _rows(table))
+        own = (graph, audited_beam(graph, cosine - 1e-4), table.column("id").to_numpy(), table.column("copies").to_numpy(), _rows(table))
         return pa.table({"shard": table.column("shard")[:1], "graph": pa.array([pickle.dumps(own)], pa.binary())})
 
     graphs = staged(dealt.groupBy("shard").applyInArrow(build, "shard int, graph binary"))
