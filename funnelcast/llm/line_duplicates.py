@@ -48,13 +48,16 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([number.take(row), pa.array(keys.view(np.int64)), pa.array(kinds)], ["n", "key", "kind"])
 
 
-def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40) -> DataFrame:
+def repeated_lines(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", exact_chars: int = 8, edit_chars: int = 40
+) -> DataFrame:
     """The lines of each document that an earlier line equals or differs from by one edit.
 
     Returns ``id`` and ``gone`` (numbers of those lines, from 0) for each document that has some. An edit
     inserts, deletes or replaces one character. Earlier means a smaller document id, then a smaller line
-    number; an earlier line counts even if it is itself repeated. Lines shorter than ``min_chars``
-    characters do not count: they repeat by chance.
+    number; an earlier line counts even if it is itself repeated. Equal lines count from ``exact_chars``
+    characters on, indentation aside, as shorter ones, such as single words and brackets, repeat by chance. Lines one edit apart
+    count if both have ``edit_chars`` characters: short lines with different meanings are often that close.
 
     Equal lines are one class. Two lines one edit apart agree in their first or their last half, so only
     classes that share a half with another emit their deletion variants. Variants are joined as hashed keys,
@@ -65,8 +68,9 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     docs = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = documents.schema[id_col].dataType.simpleString()
-    every = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words")).where(F.length("words") >= min_chars)
     n = F.length("words")
+    counts = (F.length(F.btrim("words", F.lit(" \t\r"))) >= exact_chars) | (n >= edit_chars)
+    every = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words")).where(counts)
 
     def halves(longest):
         middle = F.floor(longest / 2).cast("int")
@@ -78,7 +82,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             F.struct("doc_id", "line").alias("at"),
             F.xxhash64("words").alias("a"),
             F.xxhash64(F.lit(1), "words").alias("b"),
-            F.array(*halves(n), *halves(n - 1)).alias("halves"),
+            F.when(n >= edit_chars, F.array(*halves(n), *halves(n - 1))).alias("halves"),
         )
     )
     classes = staged(lines.groupBy("a", "b").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.first("halves").alias("halves")))
@@ -128,13 +132,15 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
 
-def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", exact_chars: int = 8, edit_chars: int = 40
+) -> DataFrame:
     """The documents, all columns kept, with the lines taken out of their texts that ``repeated_lines`` finds.
 
     Two columns are added (and replace any of these names): ``n_lines``, as before, and ``dropped``, the
     number of lines removed. A null text stays null and has no lines; an empty one has one empty line.
     """
-    gone = repeated_lines(documents, id_col, text_col, min_chars).toDF("_id", "_gone")
+    gone = repeated_lines(documents, id_col, text_col, exact_chars, edit_chars).toDF("_id", "_gone")
     joined = documents.join(gone, F.col(id_col) == F.col("_id"), "left")
     lines = F.split(F.col(text_col), "\n")
     kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_gone", k)), "\n")

@@ -98,6 +98,12 @@ def test_repeated_lines_go_and_all_columns_stay(spark):
     }
 
 
+def test_short_lines_go_only_if_they_repeat_exactly(spark):
+    rows = [(1, "All rights reserved.\n         }"), (2, "All rights reserved.\nits own\n         }"), (3, "All rights reversed.\nPage 1 of 20"), (4, "Page 2 of 20")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {**dict(rows), 2: "its own\n         }"}
+
+
 def test_token_counts_and_packed_ids_equal_the_library(docs, tokenizer):
     library = UnitTokens(tokenizer, False).tokenizer
     ids = {k: library.encode(t or "", add_special_tokens=False).ids for k, t in texts().items()}
