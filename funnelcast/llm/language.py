@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,50 +12,78 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import ngram_bins, text_chunks
+from ..operators.staging import staged
+from .words import distinct, ngram_bins, text_chunks
 
 NGRAMS = (1, 2, 3)  # byte lengths that the spectrum blends
-BITS = 12
+BITS = 18  # so many bins that a long text, with tens of thousands of different n-grams, fills few of them
 SAMPLE_TEXTS = 4_000  # labelled texts that the model is fitted on, about as many of each language
 LANDMARKS = 400
 RIDGE = 1e-3
 UNDETERMINED = "und"
 
 
-def spectra(column: pa.Array) -> Iterator[np.ndarray]:
-    """Matrices with a row of unit length for each text: which n-grams it holds, whatever their number."""
+def spectra(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Which n-grams the texts hold, whatever their number, for a chunk of texts at a time.
+
+    A chunk has the bins of the n-grams, each once for a text, and where in them
+    each text begins and the last one ends.
+    """
     for _, raw, at in text_chunks(column):
-        held = np.zeros((len(at) - 1, 1 << BITS), np.float32)
+        held = []
         for length in NGRAMS:
             bins, text = ngram_bins(raw, at, length, BITS)
-            held[text, bins] = 1
-        norms = np.sqrt(held.sum(axis=1, keepdims=True))
-        yield held / np.maximum(norms, 1)
+            held.append(distinct(text.astype(np.int64) << BITS | bins))
+        both = distinct(np.concatenate(held))
+        yield both & ((1 << BITS) - 1), np.searchsorted(both, np.arange(len(at)) << BITS)
+
+
+def _sums(table: np.ndarray, bins: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each text, the sum of its bins' rows of ``table``, over the length of its spectrum."""
+    sizes = np.diff(first)
+    found = np.zeros((len(sizes), table.shape[1]), np.float32)
+    some = np.flatnonzero(sizes)
+    for k in range(0, len(some), 64):
+        part = some[k : k + 64]
+        begin = first[part[0]]
+        rows = table[bins[begin : first[part[-1] + 1]]]
+        found[part] = np.add.reduceat(rows, first[part] - begin, axis=0, dtype=np.float32)
+    return found / np.sqrt(np.maximum(sizes, 1), dtype=np.float32)[:, None]
 
 
 @dataclass
 class LanguageModel:
-    """Landmark spectra, and for each language the weight of every landmark."""
+    """For each n-gram bin, its weight for every language: that of the landmarks which hold it, summed."""
 
     languages: list[str]
-    landmarks: np.ndarray
     weights: np.ndarray
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the index of the language with the highest score, and its share of all scores."""
         found = [np.zeros((0, len(self.languages)), np.float32)]
-        found += [held @ self.landmarks.T @ self.weights for held in spectra(column)]
+        found += [_sums(self.weights, bins, first) for bins, first in spectra(column)]
         scores = np.exp(8 * np.clip(np.concatenate(found), -1, 1))
         best = scores.argmax(axis=1)
         return best, (scores[np.arange(len(best)), best] / scores.sum(axis=1)).astype(np.float64)
 
 
+def _kernel(landmarks: list[np.ndarray], spectra: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each spectrum, given by its bins, the cosine with every landmark."""
+    held = np.zeros((1 << BITS, len(landmarks)), np.uint8)
+    for k, bins in enumerate(landmarks):
+        held[bins, k] = 1
+    sizes = np.array([max(len(bins), 1) for bins in landmarks], np.float64)
+    for bins in spectra:
+        common = sum((held[bins[k : k + 4096]].sum(axis=0, dtype=np.int32) for k in range(0, len(bins), 4096)), np.zeros(len(sizes)))
+        yield common / np.sqrt(sizes * max(len(bins), 1))
+
+
 def fit_languages(documents: DataFrame, id_col: str, text_col: str, language_col: str, learn_from: Column) -> LanguageModel | None:
     """Fit on at most ``SAMPLE_TEXTS`` of the rows where ``learn_from`` holds and the language is known.
 
     Rows are drawn by a hash of their id, with rare languages favoured so that all have a like share. Only
-    the drawn texts' spectra, half a kilobyte each, come to the driver. Without any such row there is no
-    model.
+    the landmarks' spectra, at most a megabyte each, and every drawn text's cosines with them come to the
+    driver. Without any such row there is no model.
     """
     known = documents.where(learn_from & F.col(language_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(language_col).alias("lang")
@@ -66,22 +95,31 @@ def fit_languages(documents: DataFrame, id_col: str, text_col: str, language_col
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [row.tobytes() for held in spectra(batch.column(0)) for row in np.packbits(held > 0, axis=1)]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(bits, pa.binary())], ["lang", "bits"])
+            held = [bins[a:b].astype("<i4").tobytes() for bins, first in spectra(batch.column(0)) for a, b in pairwise(first)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(held, pa.binary())], ["lang", "bins"])
 
     chosen = texts.join(F.broadcast(drawn.distinct()), "id", "left_semi").select("text", "lang")
-    rows = sorted(chosen.mapInArrow(pack, "lang string, bits binary").collect())
-    if not rows:
+    held = staged(chosen.mapInArrow(pack, "lang string, bins binary"))
+    landmarks = [np.frombuffer(r["bins"], "<i4") for r in held.orderBy(F.xxhash64(F.lit(5), "bins"), "bins").limit(LANDMARKS).collect()]
+    if not landmarks:
         return None
+    shared = documents.sparkSession.sparkContext.broadcast(landmarks)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = _kernel(shared.value, (np.frombuffer(x, "<i4") for x in batch.column(1).to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in near], pa.binary())], ["lang", "near"])
+
+    rows = sorted(held.mapInArrow(compare, "lang string, near binary").collect())
     languages = sorted({r["lang"] for r in rows})
-    held = np.unpackbits(np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8).reshape(len(rows), -1), axis=1).astype(np.float32)
-    held /= np.maximum(np.sqrt(held.sum(axis=1, keepdims=True)), 1)
-    order = np.random.default_rng(5).permutation(len(rows))
-    landmarks = held[order[:LANDMARKS]]
-    to_all, among = (held @ landmarks.T).astype(np.float64), (landmarks @ landmarks.T).astype(np.float64)
+    to_all = np.frombuffer(b"".join(r["near"] for r in rows), np.float64).reshape(len(rows), -1)
+    among = np.stack(list(_kernel(landmarks, landmarks)))
     wanted = np.where(np.array([[r["lang"] == x for x in languages] for r in rows]), 1.0, -1.0)
     system = to_all.T @ to_all + RIDGE * len(rows) * (among + 1e-6 * np.eye(len(among)))
-    return LanguageModel(languages, landmarks, np.linalg.solve(system, to_all.T @ wanted).astype(np.float32))
+    weights = np.zeros((1 << BITS, len(languages)), np.float32)
+    for bins, weight in zip(landmarks, np.linalg.solve(system, to_all.T @ wanted), strict=True):
+        weights[bins] += weight / np.sqrt(max(len(bins), 1))
+    return LanguageModel(languages, weights)
 
 
 def identify_languages(

@@ -149,6 +149,17 @@ def test_languages_are_learned_from_chosen_rows_only(spark):
     assert {r.lang_pred for r in identify_languages(table, F.lit(False)).collect()} == {"und"}
 
 
+def test_long_texts_with_many_different_trigrams_keep_their_language(spark):
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789+-*/"
+    words = [a + b + c for a in letters for b in letters for c in letters]
+    known = {lang: rng.sample(words, 40_000) for lang in ("aa", "bb", "cc")}
+    rows = [(k, " ".join(rng.sample(known[lang], 30_000)), lang) for k, lang in enumerate(["aa", "bb", "cc"] * 20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(table, F.col("doc_id") < 30).collect()}
+    assert sum(got[k] == lang for k, _, lang in rows[30:]) >= 29
+
+
 def test_toxic_words_are_found_in_held_out_texts(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)]
