@@ -30,16 +30,31 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 def audited_beam(graph: SmallWorld, least: float) -> int:
     """The narrowest beam with which a sample of the graph's vectors finds nearly all that is within ``least``.
 
-    Each is within the bound of itself at least. One whose whole beam is within the bound counts as having
-    found everything, as it is then compared with all vectors.
+    A vector's match with itself does not count. As there may be few other links, each sampled vector is also
+    turned towards another one until it is only just within the bound of where it was, and nearly all of
+    these have to find the vector that they come from. One whose whole beam is within the bound counts as
+    having found everything, as it is then compared with all vectors.
     """
     n = len(graph.vectors)
-    sample = np.random.default_rng(3).choice(n, min(n, AUDITED), replace=False)
-    true = (graph.vectors[sample] @ graph.vectors.T >= least).sum(axis=1)
+    if n < 2:
+        return 32
+    rng = np.random.default_rng(3)
+    sample = rng.choice(n, min(n, AUDITED), replace=False)
+    own = graph.vectors[sample]
+    true = (own @ graph.vectors.T >= least).sum(axis=1) - 1
+    aside = graph.vectors[(sample + rng.integers(1, n, len(sample))) % n] + rng.normal(scale=1e-3, size=own.shape)
+    aside -= np.einsum("nd,nd->n", aside, own)[:, None] * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    cosine = min(least + 1e-4, 1.0)
+    turned = (cosine * own + np.sqrt(1 - cosine**2) * aside).astype(np.float32)
     beam = 32
     while beam < n:
-        near = graph.search(graph.vectors[sample], beam)[1] >= least
-        if np.where(near.all(axis=1), true, near.sum(axis=1)).sum() >= AUDIT_RECALL * true.sum():
+        met, near = graph.search(own, beam)
+        links = ((near >= least) & (met != sample[:, None])).sum(axis=1)
+        found = np.where((near >= least).all(axis=1), true, links).sum()
+        met, near = graph.search(turned, beam)
+        origins = ((met == sample[:, None]).any(axis=1) | (near >= least).all(axis=1)).sum()
+        if found >= AUDIT_RECALL * true.sum() and origins >= AUDIT_RECALL * len(sample):
             break
         beam *= 2
     return beam

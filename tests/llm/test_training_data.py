@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelcast.llm.chat import chat_digests, escape, format_chats, unescape
-from funnelcast.llm.embedding_duplicates import near_embeddings
+from funnelcast.llm.embedding_duplicates import audited_beam, near_embeddings
 from funnelcast.llm.fingerprints import compare_with_edits, fingerprints_within
 from funnelcast.llm.language import identify_languages
 from funnelcast.llm.line_duplicates import drop_repeated_lines
@@ -236,6 +236,23 @@ def test_near_embeddings_equal_brute_force(spark):
     assert all(got[k].component_id == k and got[k].kept and not got[k].n_links for k, _ in odd)
 
 
+def test_beam_is_widened_until_more_than_the_vector_itself_is_found():
+    class OnlyItself:
+        """A graph whose narrow beams miss all but equal vectors."""
+
+        vectors = np.random.default_rng(2).normal(size=(1500, 32)).astype(np.float32)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+        def search(self, queries, beam):
+            near = queries @ self.vectors.T
+            if beam < 256:
+                near[near < 0.999] *= -1
+            met = np.argsort(-near, axis=1)[:, :beam]
+            return met, np.take_along_axis(near, met, 1)
+
+    assert audited_beam(OnlyItself(), 0.95) == 256
+
+
 def test_empty_tables_give_no_rows(docs, tokenizer, spark):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
