@@ -14,8 +14,6 @@ from ..operators.sequencing import number_within
 from ..operators.staging import staged
 from .tokens import unit_tokens
 
-SEARCH_STEPS = 400  # fillings looked at for one bin before the best one so far is taken
-
 
 def token_pieces(
     documents: DataFrame, tokenizer_file: str, id_col: str, text_col: str, sequence_tokens: int, end_id: int
@@ -66,35 +64,40 @@ class _Stock:
 
 
 def complete_bin(stock: _Stock, room: int) -> list[int]:
-    """The lengths that best fill ``room`` beside a bin's longest piece, by branch and bound.
+    """The lengths that fill ``room`` beside a bin's longest piece with the least waste possible.
 
-    The first filling tried is best fit: always the longest piece that goes in. A branch ends where it
-    leaves no waste, or where even the pieces it may still use cannot waste less than the best filling so
-    far. Fillings are built from long to short and never skip a length that fills the room exactly,
-    so those that a longer piece would dominate are not looked at.
+    Of several such fillings it is the one with the longest pieces, compared from the longest on. The first one
+    tried is best fit: always the longest piece that goes in. If that leaves waste, the sums that pieces of up
+    to each length can reach are found, as bits of one number. They tell exactly what a branch can still fill,
+    so only the branch that leads to the best filling is followed.
     """
     best: list[int] = []
-    waste = room
-    steps = 0
-    chosen: list[int] = []
-
-    def search(room: int, upto: int) -> None:
-        nonlocal best, waste, steps
-        if room < waste:
-            best, waste = list(chosen), room
-        n = stock.longest(min(room, upto))
-        while n and waste and steps < SEARCH_STEPS:
-            if room - n * (room // n) >= waste and n == 1:
-                return
-            steps += 1
-            chosen.append(n)
-            stock.left[n] -= 1
-            search(room - n, n)
-            stock.left[n] += 1
-            chosen.pop()
-            n = stock.longest(n - 1)
-
-    search(room, room)
+    rest, n = room, stock.longest(room)
+    longest = n
+    while n:
+        taken = min(stock.left[n], rest // n)
+        best += [n] * taken
+        rest -= n * taken
+        n = stock.longest(min(rest, n - 1))
+    if not rest:
+        return best
+    within, sums, reach = (1 << (room + 1)) - 1, [], 1
+    for n in range(1, longest + 1):
+        if left := min(stock.left[n], room // n):
+            sums.append((n, left, reach))
+            some = 1
+            while left:  # 1, 2, 4, ... pieces and the rest together make up every number of them
+                some = min(some, left)
+                reach |= reach << (n * some) & within
+                left -= some
+                some *= 2
+    target = reach.bit_length() - 1
+    best = []
+    for n, left, shorter in reversed(sums):
+        most = min(left, target // n)
+        taken = next(k for k in range(most, -1, -1) if shorter >> (target - k * n) & 1)
+        best += [n] * taken
+        target -= taken * n
     return best
 
 

@@ -137,6 +137,13 @@ def test_packing_plan_finds_full_bins():
     assert max(seq + (upto - first) // each for _, first, upto, seq, each, _ in plan) == 6
 
 
+def test_packing_plan_looks_past_many_single_lengths():
+    counts = {2000: 600, 1048: 1200, **dict.fromkeys(range(1500, 1950), 1)}
+    plan = packing_plan(counts, 4096)
+    ends = [(n, seq + (upto - first) // each) for n, first, upto, seq, each, _ in plan]
+    assert max(end for n, end in ends if n in (2000, 1048)) == 600
+
+
 def test_languages_are_learned_from_chosen_rows_only(spark):
     rng = random.Random(2)
     rows = [(k, "".join(rng.choices("abcd " if k % 2 else "wxyz ", k=80)), "ab" if k % 2 else "yz") for k in range(200)]
