@@ -9,7 +9,7 @@ from ..operators.joins import bounded_broadcast
 from ..operators.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCKS = 4096  # parts of a source's random order; only the part where its budget ends is sorted by row
+BLOCKS = 2048  # parts of a source's random order for each factor e of the key; only the part where its budget ends is sorted by row
 
 
 def n_words(text: Column) -> Column:
@@ -17,6 +17,15 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def key_block(key: Column) -> Column:
+    """The block of an exponential key divided by a quality.
+
+    Quality only shifts the key's logarithm, and that is never denser than 1 / e. So whatever the qualities in a
+    source, a block of equal width in the logarithm is expected to hold less than one in 5,000 of its documents.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-300))) * BLOCKS).cast("int")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
     """Each source's target: its weight's share of all words, at most ``most`` times its own size.
 
@@ -77,7 +86,7 @@ def mix_sources(
             n_words(F.col(text_col)).alias("size"),
             F.col(source_col).alias("source"),
             (-F.log(draw) / F.greatest(good.cast("double"), F.lit(1e-6))).alias("key"),
-        ).withColumn("block", F.least(F.floor((1 - F.exp(-F.col("key"))) * BLOCKS), F.lit(BLOCKS - 1)).cast("int"))
+        ).withColumn("block", key_block(F.col("key")))
     )
     blocks = rows.groupBy("source", "block").agg(F.sum("size").alias("words"))
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)

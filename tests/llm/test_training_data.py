@@ -19,7 +19,7 @@ from funnelcast.llm.embedding_duplicates import audited_beam, near_embeddings
 from funnelcast.llm.fingerprints import compare_with_edits, fingerprints_within
 from funnelcast.llm.language import identify_languages
 from funnelcast.llm.line_duplicates import drop_repeated_lines
-from funnelcast.llm.mixing import mix_sources
+from funnelcast.llm.mixing import key_block, mix_sources
 from funnelcast.llm.near_duplicates import near_duplicates
 from funnelcast.llm.packing import pack_documents, packing_plan
 from funnelcast.llm.tokens import UnitTokens, token_counts
@@ -195,6 +195,13 @@ def test_mix_meets_targets_and_reruns_agree(docs):
         assert abs(sum(r.taken for r in rows) - rows[0].target) <= max(r.size for r in rows)
 
 
+def test_blocks_of_the_mix_are_even_for_any_quality(spark):
+    draw = (F.col("id") + 0.5) / 100_000
+    for quality in (1.0, 0.1, 0.05):
+        blocks = spark.range(100_000).groupBy(key_block(-F.log(draw) / quality).alias("block")).count()
+        assert blocks.agg(F.max("count")).first()[0] <= 25
+
+
 def test_fingerprints_of_edited_texts(docs):
     rows, got = texts(), {r.doc_id: r for r in compare_with_edits(docs).collect()}
     ids = sorted(rows, reverse=True)
