@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .embedding_duplicates import near_embeddings
+from .exact_duplicates import exact_duplicates
 from .fingerprints import compare_with_edits
 from .language import identify_languages
 from .line_duplicates import drop_repeated_lines
@@ -20,6 +21,7 @@ from .near_duplicates import near_duplicates
 from .packing import pack_documents
 from .tokens import token_counts
 from .toxicity import score_toxicity
+from .whitening import whiten
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -90,3 +92,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A SimHash fingerprint of every document, set against an edited copy and an unrelated document."""
     return compare_with_edits(read(spark, data_dir, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which one of those with the same text stays: the one with the largest id."""
+    return exact_duplicates(read(spark, data_dir, "documents"), keep="largest")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading components of all, scaled to variance one."""
+    found = whiten(read(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
