@@ -172,19 +172,18 @@ def approx_booking_lag_quantiles(lags: DataFrame) -> DataFrame:
 
 
 def approx_top_trackers(tracker_clicks: DataFrame, share: float = 0.05) -> DataFrame:
-    """Per month, tracker names with more than ``share`` of the month's clicks.
+    """Per month, tracker names with more than ``share`` of the month's clicks that name a tracker.
 
     Counts are exact per (month, name), combined map-side; the number of distinct names per
     month is small, so the heavy-hitter cut needs no sketch and its error is zero.
     """
-    clicks = tracker_clicks.where(F.col("click_datetime").isNotNull()).select(
+    clicks = tracker_clicks.where(F.col("click_datetime").isNotNull() & F.col("tracker_name").isNotNull()).select(
         first_of_month("click_datetime").alias("month"), "tracker_name"
     )
     per_name = clicks.groupBy("month", "tracker_name").agg(F.count(F.lit(1)).alias("clicks"))
     month_rows = per_name.groupBy("month").agg(F.sum("clicks").alias("month_rows"))
     return (
-        per_name.where(F.col("tracker_name").isNotNull())
-        .join(month_rows, on="month")
+        per_name.join(month_rows, on="month")
         .where(F.col("clicks") > F.col("month_rows") * F.lit(share))
         .select("month", "tracker_name", F.col("clicks").cast("bigint").alias("clicks_estimate"))
     )

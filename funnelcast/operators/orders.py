@@ -29,8 +29,10 @@ def sphere_lookup(spheres: DataFrame) -> DataFrame:
     return bounded_broadcast(lookup, SPHERE_LOOKUP_MAX_ROWS)
 
 
-def priced_crm_rows(crm_orders: DataFrame, spheres: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """CRM rows with their category name and per-row commission (any date)."""
+def priced_crm_rows(
+    crm_orders: DataFrame, spheres: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG, also: tuple[str, ...] = ()
+) -> DataFrame:
+    """CRM rows with their category name and per-row commission (any date), and the columns ``also`` names."""
     rated = crm_orders.join(sphere_lookup(spheres), on="basesphere", how="left")
     commission = (
         F.when(
@@ -49,6 +51,7 @@ def priced_crm_rows(crm_orders: DataFrame, spheres: DataFrame, cfg: FunnelConfig
         "total",
         F.coalesce(F.col("lookup_sphere"), F.lit(cfg.no_sphere)).alias("sphere"),
         commission.alias("commission"),
+        *also,
     )
 
 

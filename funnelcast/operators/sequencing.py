@@ -134,11 +134,13 @@ def session_numbers(
     """
     group = list(group)
     t = F.col(time_col)
+    # Times are compared themselves: a difference in whole seconds would cut off fractions of a gap.
+    late = lambda before, now: now > before + F.make_dt_interval(secs=F.lit(gap_seconds))
     tagged = _blocks(df, group, [t.asc()], partitions)
     in_block = Window.partitionBy(*group, "_pid").orderBy("_pos")
-    gap = F.timestamp_diff("SECOND", F.lag(time_col).over(in_block), t)
+    gap = late(F.lag(time_col).over(in_block), t)
     local = tagged.withColumn("_isfirst", F.row_number().over(in_block) == F.lit(1)).withColumn(
-        "_start", F.when(F.col("_isfirst"), F.lit(0)).otherwise((gap > F.lit(gap_seconds)).cast("int"))
+        "_start", F.when(F.col("_isfirst"), F.lit(0)).otherwise(gap.cast("int"))
     )
     local = local.withColumn("_run", F.sum("_start").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
     spans = local.groupBy(*group, "_pid").agg(
@@ -148,7 +150,7 @@ def session_numbers(
     prev_last = F.lag("_last_t").over(per_group)
     spans = spans.withColumn(
         "_first_start",
-        (prev_last.isNull() | (F.timestamp_diff("SECOND", prev_last, F.col("_first_t")) > F.lit(gap_seconds))).cast("int"),
+        (prev_last.isNull() | late(prev_last, F.col("_first_t"))).cast("int"),
     )
     spans = spans.withColumn(
         "_carry",

@@ -1,4 +1,4 @@
-"""Declared schemas of the seven raw feeds and the columns each feed cannot do without."""
+"""Declared schemas of the raw feeds and the columns each feed cannot do without."""
 
 from __future__ import annotations
 
@@ -72,6 +72,20 @@ CRM_ORDERS = T.StructType(
     ]
 )
 
+WEB_HITS = T.StructType(
+    [
+        T.StructField("hit_id", T.LongType()),
+        T.StructField("client_id", T.StringType()),
+        T.StructField("hit_datetime", T.TimestampNTZType()),
+        T.StructField("page", T.StringType()),
+        T.StructField("device_category", T.StringType()),
+        T.StructField("utm_source", T.StringType()),
+        T.StructField("traffic_source", T.StringType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("device_id", T.StringType()),
+    ]
+)
+
 SPHERES = T.StructType(
     [
         T.StructField("sphere_uuid", T.StringType()),
@@ -88,6 +102,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ad_spend": AD_SPEND,
     "crm_orders": CRM_ORDERS,
     "spheres": SPHERES,
+    "web_hits": WEB_HITS,
 }
 
 # Columns without which a row is unusable; a NULL in any of them sets the row aside at load.
@@ -101,4 +116,5 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "spheres": ("sphere_uuid", "commission_rate"),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# The feeds of the funnel report.
+TABLE_NAMES: tuple[str, ...] = tuple(REQUIRED_COLUMNS)

@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass
 class FunnelTables:
-    """The seven feeds of one data folder, read lazily on first use."""
+    """The feeds of one data folder, read lazily on first use."""
 
     spark: SparkSession
     data_dir: str
@@ -92,6 +92,10 @@ class FunnelTables:
     def spheres(self) -> DataFrame:
         return self.table("spheres")
 
+    @property
+    def web_hits(self) -> DataFrame:
+        return self.table("web_hits")
+
 
 @dataclass
 class FrameTables(FunnelTables):

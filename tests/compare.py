@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("app_events", "installs", "tracker_clicks", "web_sessions", "ad_spend", "crm_orders", "spheres")
+TABLES = ("app_events", "installs", "tracker_clicks", "web_sessions", "ad_spend", "crm_orders", "spheres", "web_hits")
 
 
 def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
