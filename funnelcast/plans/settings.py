@@ -72,13 +72,13 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/") + "/funnelcast"
 
 
-def state_dir(spark: SparkSession, job: str, data_dir: str, cfg: FunnelConfig | None = None) -> str:
+def state_dir(spark: SparkSession, job: str, data_dir: str, cfg: FunnelConfig | None = None, versions: str = "") -> str:
     """The folder in which ``job`` keeps its state for the feeds of ``data_dir``, the same in every run.
 
-    State that depends on the configuration lies in a folder of its own for each, so a changed date or
-    rule starts from the feeds again.
+    State that depends on the configuration, or on certain ``versions`` of the feeds, lies in a folder of its
+    own for each, so a changed date or rule starts from the feeds again.
     """
-    key = hashlib.sha256(f"{data_dir.rstrip('/')}\n{cfg!r}".encode()).hexdigest()[:16]
+    key = hashlib.sha256(f"{data_dir.rstrip('/')}\n{cfg!r}{versions}".encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/{job}/{key}"
 
 

@@ -9,28 +9,23 @@ overwritten in place: replacing means writing a new version, merging means commi
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import merges
 from ..operators.report import ReportFacts
 from ..sources.schemas import REQUIRED_COLUMNS, SCHEMAS, TABLE_NAMES
-from ..sources.store import VersionedTable, list_data_files
+from ..sources.store import BatchLog, VersionedTable, list_data_files, subfolders
 from ..sources.tables import FunnelTables, read_table, table_path, tables_from_frames
 from .settings import job_config, run_dir, state_dir
 
 
-def _batch_id(spark: SparkSession, data_dir: str, table: str) -> int:
-    """A number for the feed's present files, so that a rerun over the same files is the same batch."""
-    files = list_data_files(spark, table_path(data_dir, table))
-    return int(hashlib.sha256(repr(files).encode()).hexdigest()[:12], 16)
-
-
 def reject_reason(table: str):
     """Name of the first required column that is NULL, or NULL for a usable row."""
     return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_COLUMNS[table]])
@@ -73,24 +68,51 @@ def raw_input_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_inputs(spark, data_dir, run_dir(spark, "raw_input_load"))
 
 
+MERGED_FILES = T.StructType([T.StructField("path", T.StringType()), T.StructField("length", T.LongType()), T.StructField("mtime", T.LongType())])
+
+
+def merge_new_files(
+    spark: SparkSession, data_dir: str, table: str, folder: str, columns: list[str], usable: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge the files of feed ``table`` that earlier runs have not seen into the rows kept under ``folder``; return all rows.
+
+    Only new files are read. Where a merged file changed or is gone, its rows cannot be taken back out, and a
+    new generation starts from the feed as it stands. File names are compared on Spark; only the new ones
+    come to the driver. A run stopped between its two writes merges its files again, which changes nothing.
+    """
+    read_table(spark, data_dir, table)  # fails on a malformed feed
+    listing = spark.createDataFrame(list_data_files(spark, table_path(data_dir, table)), MERGED_FILES)
+    generation = len(subfolders(spark, folder)) or 1
+    merged = BatchLog(spark, f"{folder}/generation={generation}/files")
+    known = merged.read(schema=MERGED_FILES)
+    if not known.join(listing, MERGED_FILES.names, "left_anti").isEmpty():
+        generation += 1
+        merged = BatchLog(spark, f"{folder}/generation={generation}/files")
+        known = merged.read(schema=MERGED_FILES)
+    store = merges.DistinctRowStore(spark, f"{folder}/generation={generation}/rows", columns)
+    new = listing.join(known, MERGED_FILES.names, "left_anti").collect()
+    if new:
+        batch = max([*store.log.batch_ids(), *merged.batch_ids()], default=-1) + 1
+        store.merge(usable(spark.read.schema(SCHEMAS[table]).parquet(*[r["path"] for r in new])), batch)
+        merged.append(spark.createDataFrame(new, MERGED_FILES), batch)
+    return store.rows(_schema(table, columns))
+
+
 def first_install_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the install feed as it stands into the device table kept from earlier runs, and return it."""
+    """Merge the install feed's new files into the device table kept from earlier runs, and return it."""
     cfg = job_config(spark)
-    store = merges.DistinctRowStore(spark, state_dir(spark, "first_install_upsert", data_dir, cfg), merges.INSTALL_ROW)
-    store.merge(merges.install_batch(FunnelTables(spark, data_dir).installs, cfg), _batch_id(spark, data_dir, "installs"))
-    return merges.first_install_state(store.rows(_schema("installs", merges.INSTALL_ROW)))
+    folder = state_dir(spark, "first_install_upsert", data_dir, cfg)
+    rows = merge_new_files(spark, data_dir, "installs", folder, merges.INSTALL_ROW, lambda df: merges.install_batch(df, cfg))
+    return merges.first_install_state(rows)
 
 
 def crm_order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the CRM feed as it stands into the order table kept from earlier runs, and return it."""
-    store = merges.DistinctRowStore(spark, state_dir(spark, "crm_order_state_upsert", data_dir), merges.CRM_ROW)
-    store.merge(merges.crm_batch(FunnelTables(spark, data_dir).crm_orders), _batch_id(spark, data_dir, "crm_orders"))
-    return merges.crm_order_state(store.rows(_schema("crm_orders", merges.CRM_ROW)))
+    """Merge the CRM feed's new files into the order table kept from earlier runs, and return it."""
+    folder = state_dir(spark, "crm_order_state_upsert", data_dir)
+    return merges.crm_order_state(merge_new_files(spark, data_dir, "crm_orders", folder, merges.CRM_ROW, merges.crm_batch))
 
 
 def _schema(table: str, columns: list[str]):
-    from pyspark.sql import types as T
-
     fields = {f.name: f for f in SCHEMAS[table].fields}
     return T.StructType([fields[c] for c in columns])
 

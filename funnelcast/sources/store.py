@@ -75,6 +75,11 @@ def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]
     return _Fs(spark).data_files(path)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, none where it does not exist."""
+    return _Fs(spark).children(path)
+
+
 class VersionedTable:
     """A table under ``path`` replaced by writing numbered versions."""
 

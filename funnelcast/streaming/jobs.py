@@ -27,7 +27,9 @@ from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..functions import rules
 from ..functions.dates import day, ts_on_or_after
 from ..operators import attribution, audits
+from ..operators.joins import bounded_broadcast
 from ..operators.merges import CRM_ROW, DistinctRowStore, crm_batch, crm_order_state
+from ..operators.staging import staged
 from ..sources.schemas import SCHEMAS
 from ..sources.store import BatchLog, is_file
 from ..sources.tables import table_path
@@ -50,7 +52,8 @@ def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint: str) -> None:
+def drain(query_builder, checkpoint: str) -> None:
+    """Run a stream until it has read all that is there."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -91,7 +94,7 @@ def latest_per_key(log: BatchLog, keys: list[str], schema: T.StructType) -> Data
 def run_daily_app_clicks(spark: SparkSession, folder: str, out_dir: str, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     log = BatchLog(spark, f"{out_dir}/table")
     stream = daily_app_clicks_stream(read_stream(spark, folder, "tracker_clicks"), cfg)
-    _run(
+    drain(
         stream.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(df, bid)),
         f"{out_dir}/checkpoint",
     )
@@ -114,7 +117,7 @@ LATE_SCHEMA = T.StructType(
 def run_late_arrivals(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     log = BatchLog(spark, f"{out_dir}/table")
     stream = audits.late_event_arrivals(read_stream(spark, folder, "app_events"))
-    _run(
+    drain(
         stream.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(df, bid)),
         f"{out_dir}/checkpoint",
     )
@@ -143,7 +146,7 @@ def run_app_bookings(spark: SparkSession, folder: str, out_dir: str, cfg: Funnel
         log.append(attribution.app_bookings(batch, cfg), batch_id)
 
     events = read_stream(spark, folder, "app_events")
-    _run(events.writeStream.foreachBatch(commit), f"{out_dir}/checkpoint")
+    drain(events.writeStream.foreachBatch(commit), f"{out_dir}/checkpoint")
     partials = log.read(schema=BOOKINGS_SCHEMA)
     return partials.groupBy(*BOOKING_KEYS).agg(F.sum("bookings").cast("bigint").alias("bookings")).select(
         "event_datetime", "date", "sphere", "device_id", "device_category", "bookings"
@@ -152,14 +155,39 @@ def run_app_bookings(spark: SparkSession, folder: str, out_dir: str, cfg: Funnel
 
 # -- event attribution: stream-static join, file sink -------------------------------------------
 
+INSTALL_COLUMNS = ["device_id", "install_timestamp", "source", "ad_category"]
+
+
+def moved_devices(log: BatchLog, first_installs: DataFrame) -> DataFrame:
+    """Note in ``log`` whose first install is not the one last noted, and return all devices noted after the first run."""
+    now = first_installs.select(*INSTALL_COLUMNS)
+    runs = log.batch_ids()
+    if runs:
+        known = latest_per_key(log, ["device_id"], now.schema)
+        now = now.exceptAll(known.select(*INSTALL_COLUMNS))
+    log.append(now, max(runs, default=-1) + 1)
+    return log.read(with_batch=True).where(F.col("batch_id") > min(runs, default=0)).select("device_id").distinct()
+
 
 def run_event_attribution(
     spark: SparkSession, folder: str, first_installs: DataFrame, out_dir: str, cfg: FunnelConfig = DEFAULT_CONFIG
 ) -> DataFrame:
+    """Events attributed as they arrive. Those of devices whose first install changed since are attributed again.
+
+    Few devices change from run to run, so the table itself stays as it was written, and only the rows of
+    these devices meet the installs once more when it is read.
+    """
+    first_installs = staged(first_installs)
+    moved = staged(moved_devices(BatchLog(spark, f"{out_dir}/installs"), first_installs))
     events = read_stream(spark, folder, "app_events")
     attributed = attribution.attribute_events(attribution.extract_event_fields(events, cfg), first_installs, cfg)
-    _run(attributed.writeStream.format("parquet").option("path", f"{out_dir}/table"), f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/table")
+    drain(attributed.writeStream.format("parquet").option("path", f"{out_dir}/table"), f"{out_dir}/checkpoint")
+    table = spark.read.schema(attributed.schema).parquet(f"{out_dir}/table")
+    if moved.isEmpty():
+        return table
+    moved = bounded_broadcast(moved)
+    again = table.join(moved, "device_id", "left_semi").drop("source", "ad_category", "first_t")
+    return table.join(moved, "device_id", "left_anti").unionByName(attribution.attribute_events(again, first_installs, cfg))
 
 
 # -- CRM order state: distinct-row store merged per micro-batch ---------------------------------
@@ -171,6 +199,6 @@ def run_crm_order_state(spark: SparkSession, folder: str, out_dir: str) -> DataF
     def commit(batch: DataFrame, batch_id: int) -> None:
         store.merge(crm_batch(batch), batch_id)
 
-    _run(read_stream(spark, folder, "crm_orders").writeStream.foreachBatch(commit), f"{out_dir}/checkpoint")
+    drain(read_stream(spark, folder, "crm_orders").writeStream.foreachBatch(commit), f"{out_dir}/checkpoint")
     fields = {f.name: f for f in SCHEMAS["crm_orders"].fields}
     return crm_order_state(store.rows(T.StructType([fields[c] for c in CRM_ROW])))

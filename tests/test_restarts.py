@@ -113,3 +113,19 @@ def test_every_channel_with_planned_spend_is_forecast(spark):
 
 def test_spend_before_the_report_window_is_no_alarm(spark, sf001):
     assert audits.spend_without_traffic(spark, sf001).agg(F.min("date")).first()[0] >= dt.date(2022, 10, 25)
+
+
+@pytest.mark.parametrize(("job", "table"), [(upserts.first_install_upsert, "installs"), (upserts.crm_order_state_upsert, "crm_orders")])
+def test_a_merge_reads_new_files_only_and_follows_replaced_ones(spark, sf001, job, table, monkeypatch):
+    folder, (one, two) = feed(spark, sf001, table)
+    read = []
+    usable = {"installs": "install_batch", "crm_orders": "crm_batch"}[table]
+    batch_of = getattr(upserts.merges, usable)
+    monkeypatch.setattr(upserts.merges, usable, lambda df, *a: (read.append(len(df.inputFiles())), batch_of(df, *a))[1])
+    one.coalesce(1).write.parquet(f"{folder}/{table}")
+    job(spark, folder)
+    two.coalesce(1).write.mode("append").parquet(f"{folder}/{table}")
+    same(job(spark, folder), job(spark, sf001))
+    assert read == [1, 1, 1]
+    one.limit(50).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{table}")
+    assert job(spark, folder).count() == one.limit(50).select(one.columns[0]).distinct().count()
