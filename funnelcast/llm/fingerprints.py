@@ -83,7 +83,7 @@ def with_next_document(documents: DataFrame, id_col: str, text_col: str) -> Data
     of a range also goes to the end of the range before it, as what follows its last document.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    docs = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    docs = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     shares = [k / parts for k in range(1, parts)]
     bounds = docs.select(F.percentile_approx("doc_id", shares, 100 * parts)).first()[0] or []
     bounds = F.array(*map(F.lit, sorted(set(bounds)))) if bounds else F.array().cast("array<long>")
@@ -114,7 +114,7 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
     ``with_next_document``).
 
     A null text counts as empty: fingerprint 0. Ids are whole numbers; rows that repeat an id and text
-    give one row. A table of one document compares it with itself. An empty table gives no rows.
+    give one row. Rows without an id have no place in the order and are left out. A table of one document compares it with itself. An empty table gives no rows.
     """
     n = F.length("text")
     kept = n - F.floor(n / 3).cast("int")

@@ -86,19 +86,18 @@ def fit_languages(documents: DataFrame, id_col: str, text_col: str, language_col
     driver. Without any such row there is no model.
     """
     known = documents.where(learn_from & F.col(language_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(language_col).alias("lang")
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).alias("lang")
     )
     sizes = known.groupBy("lang").count()
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(5), "id"), 11) + 0.5) / F.lit(float(1 << 53))
     drawn = known.join(sizes, "lang").orderBy(-F.log(draw) * F.col("count"), "id").limit(SAMPLE_TEXTS).select("id")
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).alias("lang"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = [bins[a:b].astype("<i4").tobytes() for bins, first in spectra(batch.column(0)) for a, b in pairwise(first)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(held, pa.binary())], ["lang", "bins"])
 
-    chosen = texts.join(F.broadcast(drawn.distinct()), "id", "left_semi").select("text", "lang")
+    chosen = known.join(F.broadcast(drawn.distinct()), "id", "left_semi").select("text", "lang")
     held = staged(chosen.mapInArrow(pack, "lang string, bins binary"))
     landmarks = [np.frombuffer(r["bins"], "<i4") for r in held.orderBy(F.xxhash64(F.lit(5), "bins"), "bins").limit(LANDMARKS).collect()]
     if not landmarks:

@@ -140,14 +140,16 @@ def drop_repeated_lines(
     Two columns are added (and replace any of these names): ``n_lines``, as before, and ``dropped``, the
     number of lines removed. A null text stays null and has no lines; an empty one has one empty line.
     """
-    gone = repeated_lines(documents, id_col, text_col, exact_chars, edit_chars).toDF("_id", "_gone")
-    joined = documents.join(gone, F.col(id_col) == F.col("_id"), "left")
-    lines = F.split(F.col(text_col), "\n")
-    kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_gone", k)), "\n")
-    return joined.withColumns(
-        {
-            text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept),
-            "n_lines": F.coalesce(F.size(lines), F.lit(0)),
-            "dropped": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")),
-        }
-    ).drop("_id", "_gone")
+    gone = repeated_lines(documents, id_col, text_col, exact_chars, edit_chars)
+    # The documents' own columns travel in one, so that none of them clashes with the two joined here.
+    row = F.col("row")
+    joined = documents.select(F.struct("*").alias("row")).join(gone, row[id_col] == F.col("id"), "left")
+    lines = F.split(row[text_col], "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+    kept = F.array_join(F.transform(stay, lambda k: lines[k]), "\n")
+    changed = {
+        text_col: F.when(F.col("gone").isNull(), row[text_col]).otherwise(kept),
+        "n_lines": F.coalesce(F.size(lines), F.lit(0)),
+        "dropped": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")),
+    }
+    return joined.select(*[changed.get(c, row[c]).alias(c) for c in dict.fromkeys([*documents.columns, *changed])])
