@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from .words import span_hashes, text_chunks, word_starts
 
-MEMO_UNITS = 2_000_000  # distinct units that a worker remembers before it starts afresh
+MEMO_BYTES = 16 << 20  # what a worker remembers of units before it starts afresh
+_WHITE = " \t\n\v\f\r"  # what separates units; the library keeps other control characters
 
 _KIND = np.zeros(256, np.uint8)  # 1: ASCII letter, 2: ASCII digit or sign, 0: anything else and the apostrophe
 _KIND[33:127] = 2
@@ -109,12 +110,12 @@ class UnitTokens:
         at = np.searchsorted(self.known, distinct)
         new = np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] != distinct)
         if len(new):
-            if len(self.known) + len(new) > MEMO_UNITS:
+            if sum(x.nbytes for x in (self.known, self.counts, self.starts, self.ids)) > MEMO_BYTES:
                 self.known, self.counts, self.starts, self.ids = self.first
                 new = np.flatnonzero(~np.isin(distinct, self.known))
             ends = np.append(starts[1:], len(raw))
             data = raw.tobytes()
-            units = [data[starts[k] : ends[k]].decode().strip() for k in example[new]]
+            units = [data[starts[k] : ends[k]].decode().strip(_WHITE) for k in example[new]]
             self._learn(distinct[new], self._merged(units))
             at = np.searchsorted(self.known, distinct)
         return at[which]
