@@ -146,7 +146,9 @@ def drop_repeated_lines(
     joined = documents.select(F.struct("*").alias("row")).join(gone, row[id_col] == F.col("id"), "left")
     lines = F.split(row[text_col], "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
-    kept = F.array_join(F.transform(stay, lambda k: lines[k]), "\n")
+    # Split once and then looked up by number; named directly, the split would run again for every line.
+    both = F.array(F.struct(lines.alias("lines"), stay.alias("stay")))
+    kept = F.transform(both, lambda x: F.array_join(F.transform(x["stay"], lambda k: x["lines"][k]), "\n"))[0]
     changed = {
         text_col: F.when(F.col("gone").isNull(), row[text_col]).otherwise(kept),
         "n_lines": F.coalesce(F.size(lines), F.lit(0)),
