@@ -247,16 +247,14 @@ def refresh_report(spark: SparkSession, data_dir: str, folder: str) -> DataFrame
     as_of = cfg.resolved_as_of()
     listing, readable = file_listing(spark, data_dir)
     listing = listing.union(spark.createDataFrame([("as_of", as_of.isoformat(), 0, 0)], FILES_SCHEMA))
-    current = {(r["input"], r["path"]): (r["length"], r["mtime"]) for r in listing.collect()}
 
     if committed:
-        prev_files = {(r["input"], r["path"]): (r["length"], r["mtime"]) for r in files_t.read(committed[-1]).collect()}
-        prev_keys, prev_days = keys_t.read(committed[-1]), days_t.read(committed[-1])
+        prev_files, prev_keys, prev_days = (table.read(committed[-1]) for table in (files_t, keys_t, days_t))
     else:
-        prev_files, prev_keys = {}, spark.createDataFrame([], KEYS_SCHEMA)
+        prev_files, prev_keys = spark.createDataFrame([], FILES_SCHEMA), spark.createDataFrame([], KEYS_SCHEMA)
         prev_days = spark.createDataFrame([], "date date, version long")
-    fresh_files = [k for k, v in current.items() if prev_files.get(k) != v]
-    gone_files = [k for k, v in prev_files.items() if current.get(k) != v]
+    only_in = lambda one, other: [(r["input"], r["path"]) for r in one.join(other, listing.columns, "left_anti").collect()]
+    fresh_files, gone_files = only_in(listing, prev_files), only_in(prev_files, listing)
     if committed and not fresh_files and not gone_files:
         return _report_rows(spark, report_t, prev_days)
 
@@ -271,7 +269,7 @@ def refresh_report(spark: SparkSession, data_dir: str, folder: str) -> DataFrame
         recomputed = ReportFacts(t, cfg, report_window=True).funnel_report()
         kept_days = prev_days.limit(0)
     else:
-        before = next(dt.date.fromisoformat(p) for i, p in prev_files if i == "as_of")
+        before = dt.date.fromisoformat(prev_files.where("input = 'as_of'").first()["path"])
         first, last = sorted((before, as_of))
         days = sorted({*days, *(first + dt.timedelta(days=k) for k in range((last - first).days))})
         frames = {

@@ -125,7 +125,8 @@ def test_a_merge_reads_new_files_only_and_follows_replaced_ones(spark, sf001, jo
     one.coalesce(1).write.parquet(f"{folder}/{table}")
     job(spark, folder)
     two.coalesce(1).write.mode("append").parquet(f"{folder}/{table}")
-    same(job(spark, folder), job(spark, sf001))
-    assert read == [1, 1, 1]
+    got = job(spark, folder)
+    assert read == [1, 1]
+    same(got, job(spark, sf001))
     one.limit(50).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{table}")
     assert job(spark, folder).count() == one.limit(50).select(one.columns[0]).distinct().count()
