@@ -16,7 +16,7 @@ from funnelcast.operators.report import ReportFacts
 from funnelcast.plans import analytics, funnel
 from funnelcast.plans import audits as audit_jobs
 from funnelcast.plans.settings import job_config
-from funnelcast.sources.schemas import SCHEMAS
+from funnelcast.sources.schemas import SCHEMAS, TABLE_NAMES
 from funnelcast.sources.tables import FunnelTables, InputSchemaError, read_table, tables_from_frames
 
 from .compare import rows_of_spark
@@ -165,7 +165,7 @@ def test_null_profile_counts(spark, sf001):
     assert r["nulls"] == ev.where("event_timestamp IS NULL").count()
     assert r["distinct_values"] == ev.select("event_timestamp").dropna().distinct().count()
     assert r["min_value"] == str(ev.agg(F.min("event_timestamp")).first()[0])
-    assert len(prof) == sum(len(s.fields) for s in SCHEMAS.values())
+    assert len(prof) == sum(len(SCHEMAS[name].fields) for name in TABLE_NAMES)
 
 
 def test_lookalikes_exclude_the_exact_name(spark, sf001):

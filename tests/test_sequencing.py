@@ -134,3 +134,24 @@ def test_bounded_broadcast_falls_back_above_its_cap(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large
+
+
+def test_a_fraction_over_half_an_hour_is_a_gap(spark):
+    from funnelcast.operators.analytics import app_sessions
+
+    from .feeds import event, frame
+
+    for second, sessions in (("10:30:00", 1), ("10:30:00.900000", 2)):
+        rows = [event("d", "2023-01-01 10:00:00", None), event("d", f"2023-01-01 {second}", None)]
+        assert [r.sessions for r in app_sessions(frame(spark, "app_events", rows)).collect()] == [sessions]
+
+
+def test_clicks_without_a_tracker_do_not_hide_frequent_ones(spark):
+    from funnelcast.operators.analytics import approx_top_trackers
+
+    from .feeds import frame, ts
+
+    # Made-up clicks: 6 of 100 named ones, beside 50 that name no tracker.
+    names = ["often"] * 6 + [f"t{k}" for k in range(94)] + [None] * 50
+    clicks = [{"click_id": k, "click_datetime": ts("2023-01-01 00:00:00"), "tracker_name": n} for k, n in enumerate(names)]
+    assert [r.tracker_name for r in approx_top_trackers(frame(spark, "tracker_clicks", clicks)).collect()] == ["often"]
