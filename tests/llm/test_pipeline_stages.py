@@ -7,12 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline as pipeline
 from funnelcast.llm.language import identify_languages
 from funnelcast.llm.line_duplicates import drop_repeated_lines
 from funnelcast.llm.packing import pack_in, packing_plan
 from funnelcast.llm.tokens import token_counts
 
-pipeline = pytest.importorskip("corpus_pipeline")
 STAGES = dict(pipeline.STAGES)
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
