@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast
 from ..operators.staging import staged
 
 BITS = 64
 TERM_WORDS = 3
+CROWD = 4_096  # fingerprints under one key of a table that are compared with others in one go
 _LANES = BITS // 2  # a sum holds the votes of two bits, in its lower and its upper half
 
 
@@ -50,12 +54,15 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / F.lit(float(BITS))
 
 
-def fingerprints_within(fingerprints: DataFrame, column: str, radius: int = 3) -> DataFrame:
-    """All pairs of different fingerprints, as ``a`` < ``b``, that differ in at most ``radius`` bits.
+def _near(fingerprints: DataFrame, column: str, radius: int) -> DataFrame:
+    """Every two different fingerprints within ``radius`` bits, in both orders, as ``a`` and ``b``.
 
     The bits are cut into ``radius`` + 2 blocks. Two fingerprints within the radius agree in two blocks at
     least, so a table for every pair of blocks, keyed by them, brings them together. A pair that meets
     in several tables counts in the first. Equal fingerprints are one; nulls take no part.
+
+    The fingerprints under a crowded key are dealt to parts of about ``CROWD``, and all of the key's
+    fingerprints are compared with each part by itself.
     """
     edges = [BITS * k // (radius + 2) for k in range(radius + 3)]
 
@@ -63,17 +70,34 @@ def fingerprints_within(fingerprints: DataFrame, column: str, radius: int = 3) -
         return F.shiftrightunsigned(value, edges[k]).bitwiseAND(F.lit((1 << (edges[k + 1] - edges[k])) - 1))
 
     tables = list(combinations(range(radius + 2), 2))
-    distinct = fingerprints.where(F.col(column).isNotNull()).select(F.col(column).alias("f")).distinct()
+    distinct = staged(fingerprints.where(F.col(column).isNotNull()).select(F.col(column).alias("f")).distinct())
     keys = F.array(*[F.struct(F.lit(n).alias("n"), block(F.col("f"), i).alias("i"), block(F.col("f"), j).alias("j")) for n, (i, j) in enumerate(tables)])
     keyed = distinct.select("f", F.explode(keys).alias("k")).select("f", "k.*")
-    x, y = keyed.alias("x"), keyed.alias("y")
+    key = ["n", "i", "j"]
+    crowded = staged(keyed.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / CROWD).cast("int").alias("parts")).where("parts > 1"))
+    dealt = keyed.join(bounded_broadcast(crowded), key, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    x = dealt.select("f", *key, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).alias("x")
+    y = dealt.select("f", *key, F.pmod(F.xxhash64("f"), F.col("parts")).cast("int").alias("part")).alias("y")
     differ = F.col("x.f").bitwiseXOR(F.col("y.f"))
     first = F.lit(len(tables))
     for n, (i, j) in reversed(list(enumerate(tables))):
         first = F.when((block(differ, i) == 0) & (block(differ, j) == 0), n).otherwise(first)
-    same = (F.col("x.n") == F.col("y.n")) & (F.col("x.i") == F.col("y.i")) & (F.col("x.j") == F.col("y.j"))
-    near = (F.col("x.f") < F.col("y.f")) & (F.bit_count(differ) <= radius) & (F.col("x.n") == first)
-    return x.join(y, same & near).select(F.col("x.f").alias("a"), F.col("y.f").alias("b"))
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in (*key, "part")]
+    near = (F.col("x.f") != F.col("y.f")) & (F.bit_count(differ) <= radius) & (F.col("x.n") == first)
+    return x.join(y, reduce(and_, same) & near).select(F.col("x.f").alias("a"), F.col("y.f").alias("b"))
+
+
+def fingerprints_within(fingerprints: DataFrame, column: str, radius: int = 3) -> DataFrame:
+    """All pairs of different fingerprints, as ``a`` < ``b``, that differ in at most ``radius`` bits."""
+    return _near(fingerprints, column, radius).where("a < b")
+
+
+def neighbour_counts(fingerprints: DataFrame, column: str, radius: int = 3) -> DataFrame:
+    """How many other fingerprints lie within ``radius`` bits: ``column`` and ``n_near``, if any do.
+
+    Pairs are counted where they meet, so only counts are written and shuffled.
+    """
+    return _near(fingerprints, column, radius).groupBy(F.col("a").alias(column)).agg(F.count(F.lit(1)).alias("n_near"))
 
 
 def with_next_document(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -114,7 +138,8 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
     ``with_next_document``).
 
     A null text counts as empty: fingerprint 0. Ids are whole numbers; rows that repeat an id and text
-    give one row. Rows without an id have no place in the order and are left out. A table of one document compares it with itself. An empty table gives no rows.
+    give one row. Rows without an id have no place in the order and are left out. A table of one document
+    compares it with itself. An empty table gives no rows.
     """
     n = F.length("text")
     kept = n - F.floor(n / 3).cast("int")
@@ -128,8 +153,7 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
     value = lambda k: F.max(F.when(F.col("edit") == k, F.col("fingerprint")))
     found = staged(simhash(texts, [*keys, "edit"], "text").groupBy(*keys).agg(value(0).alias("own"), value(1).alias("edited")))
     others = found.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("own").alias("next"))
-    pairs = staged(fingerprints_within(found, "own", radius))
-    near = pairs.select("a").union(pairs.select("b")).groupBy(F.col("a").alias("own")).agg(F.count(F.lit(1)).alias("n_near"))
+    near = neighbour_counts(found, "own", radius)
     text = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
     return found.join(others, "next_id").join(near, "own", "left").select(
         "doc_id",

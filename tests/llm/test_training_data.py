@@ -7,16 +7,20 @@ those that the operators use inside.
 import hashlib
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from funnelcast.llm import fingerprints
 from funnelcast.llm.chat import chat_digests, escape, format_chats, unescape
 from funnelcast.llm.embedding_duplicates import audited_beam, near_embeddings
-from funnelcast.llm.fingerprints import compare_with_edits, fingerprints_within
+from funnelcast.llm.fingerprints import compare_with_edits, fingerprints_within, neighbour_counts
 from funnelcast.llm.language import identify_languages
 from funnelcast.llm.line_duplicates import drop_repeated_lines
 from funnelcast.llm.mixing import key_block, mix_sources
@@ -202,19 +206,40 @@ def test_blocks_of_the_mix_are_even_for_any_quality(spark):
         assert blocks.agg(F.max("count")).first()[0] <= 25
 
 
+def simhash(text: str) -> int:
+    """The votes of all runs of three words, added up one by one."""
+    words = re.split(r"[ \t-\r]+", text)
+    votes = [0] * 64
+    for k in range(len(words)):
+        term, digest = words[k : k + 3], 42
+        for word in term:
+            digest = xxhash.xxh64_intdigest(word.encode(), digest)
+        for bit in range(64):
+            votes[bit] += sum(map(len, term)) * (1 if digest >> bit & 1 else -1)
+    return sum(1 << bit for bit in range(64) if votes[bit] > 0)
+
+
 def test_fingerprints_of_edited_texts(docs):
     rows, got = texts(), {r.doc_id: r for r in compare_with_edits(docs).collect()}
     ids = sorted(rows, reverse=True)
+    own_bits = {i: simhash(t or "") for i, t in rows.items()}
+    alike = lambda a, b: 1 - (a ^ b).bit_count() / 64
     for k, i in enumerate(ids):
         own, after = rows[i] or "", rows[ids[(k + 1) % len(ids)]] or ""
         third = len(own) // 3
         edited = own[: len(own) - third] + after[:third]
         assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert got[i].n_chars == len(own)
+        assert (got[i].fingerprint, got[i].edited_fingerprint) == (f"{own_bits[i]:016x}", f"{simhash(edited):016x}")
+        assert got[i].near_edited == alike(own_bits[i], simhash(edited))
+        assert got[i].near_next == alike(own_bits[i], own_bits[ids[(k + 1) % len(ids)]])
+        assert got[i].n_near == sum(0 < (own_bits[i] ^ v).bit_count() <= 3 for v in set(own_bits.values()))
     assert got[0].fingerprint == got[1].fingerprint == "0" * 16
 
 
-def test_fingerprints_within_radius_equal_brute_force(spark):
+@pytest.mark.parametrize("crowd", [fingerprints.CROWD, 3])
+def test_fingerprints_within_radius_equal_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(fingerprints, "CROWD", crowd)
     rng = random.Random(6)
     values = [rng.getrandbits(64) for _ in range(30)]
     values += [v ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(6))) for v in values * 4]
@@ -222,6 +247,7 @@ def test_fingerprints_within_radius_equal_brute_force(spark):
     want = {(a, b) for i, b in enumerate(signed) for a in signed[:i] if bin((a ^ b) & (2**64 - 1)).count("1") <= 3}
     table = spark.createDataFrame([(v,) for v in [*signed, signed[0], None]], "f long")
     assert sorted(map(tuple, fingerprints_within(table, "f").collect())) == sorted(want)
+    assert dict(map(tuple, neighbour_counts(table, "f").collect())) == Counter(v for pair in want for v in pair)
 
 
 def test_formatted_chats_read_back(spark):
