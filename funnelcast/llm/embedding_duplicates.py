@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,10 @@ from ..operators.components import connected_components
 from ..operators.staging import staged
 from .small_world import SmallWorld
 
-SHARDS, SHARD_VECTORS = 8, 250_000  # more shards only once each would hold more than so many vectors
-BLOCK_VECTORS = 8_192  # queries that one task sends to one shard
+SHARDS = 8
+SHARD_VECTORS, SHARD_NUMBERS = 250_000, 32_000_000  # there are more shards only once each would hold more than that
+SLICE_VECTORS, LEAST_SLICE = 250_000, 8_192  # queries that a task sends to its shard: at most, and the least worth a task
+PIECE_BYTES = 1 << 25  # a graph travels in rows of this size
 AUDITED, AUDIT_RECALL = 1_024, 0.99
 
 
@@ -84,7 +87,7 @@ def near_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col: s
 
     Equal vectors are one class. Classes are dealt to shards by a hash, and each shard gets a small-world
     graph whose search beam is widened until an audit against all its vectors passes. Every class then
-    searches every shard, in blocks. Where all that a beam holds is within the bound, there may be more,
+    searches every shard. A graph is sent once to each large slice of the queries, which stream past it. Where all that a beam holds is within the bound, there may be more,
     and the query is compared with the whole shard. A task returns link counts and a spanning forest of its
     links, so a large group costs no more rows than it has members.
 
@@ -98,24 +101,40 @@ def near_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col: s
     classes = staged(
         rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     )
-    n = classes.count()
-    shards = max(1, min(SHARDS, n // 1_000), -(-n // SHARD_VECTORS))
-    blocks = max(1, -(-n // BLOCK_VECTORS))
+    n, numbers = classes.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("embedding").cast("long")), F.lit(0))).first()
+    shards = max(1, min(SHARDS, n // 1_000), -(-n // SHARD_VECTORS), -(-numbers // SHARD_NUMBERS))
+    busy = -(-3 * spark.sparkContext.defaultParallelism // shards)
+    slices = max(1, -(-n // SLICE_VECTORS), min(busy, n // LEAST_SLICE))
     dealt = classes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
 
     def build(table: pa.Table) -> pa.Table:
         table = table.take(np.random.default_rng(1).permutation(len(table)))
-        graph = SmallWorld(_units(_rows(table)).astype(np.float32))
-        own = (graph, audited_beam(graph, cosine - 1e-4), table.column("id").to_numpy(), table.column("copies").to_numpy(), _rows(table))
-        return pa.table({"shard": table.column("shard")[:1], "graph": pa.array([pickle.dumps(own)], pa.binary())})
-
-    graphs = staged(dealt.groupBy("shard").applyInArrow(build, "shard int, graph binary"))
-
-    def search(queries: pa.Table, graphs: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64),) * 3]
-        if len(queries) and len(graphs):
-            graph, beam, ids, copies, vectors = pickle.loads(graphs.column("graph")[0].as_py())
-            exact, names, wanted = _units(vectors), queries.column("id").to_numpy(), _units(_rows(queries))
+        exact = _units(_rows(table))
+        graph = SmallWorld(exact.astype(np.float32))
+        beam = audited_beam(graph, cosine - 1e-4)
+        graph.vectors = None  # made again from the exact ones
+        whole = pickle.dumps((graph, beam, table.column("id").to_numpy(), table.column("copies").to_numpy(), exact))
+        pieces = [whole[k : k + PIECE_BYTES] for k in range(0, len(whole), PIECE_BYTES)]
+        shard = np.full(len(pieces), table.column("shard")[0].as_py(), np.int32)
+        return pa.table({"shard": shard, "place": np.arange(-len(pieces), 0, dtype=np.int32), "piece": pa.array(pieces, pa.binary())})
+
+    graphs = staged(dealt.groupBy("shard").applyInArrow(build, "shard int, place int, piece binary"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links of the queries, which follow the pieces of the one graph that they are sent to."""
+        pieces: list[bytes] = []
+        for batch in batches:
+            n_pieces = np.count_nonzero(batch.column("place").to_numpy() < 0)
+            pieces += batch.column("piece").slice(0, n_pieces).to_pylist()
+            queries = pa.Table.from_batches([batch.slice(n_pieces)])
+            if not len(queries):
+                continue
+            if pieces:
+                graph, beam, ids, copies, exact = pickle.loads(b"".join(pieces))
+                graph.vectors = exact.astype(np.float32)
+                pieces = []
+            names, wanted = queries.column("id").to_numpy(), _units(_rows(queries))
+            found = []
             for k in range(0, len(names), 512):
                 name, query = names[k : k + 512], wanted[k : k + 512]
                 met, near = graph.search(query.astype(np.float32), beam)
@@ -133,14 +152,15 @@ def near_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col: s
                 found.append((name[linked], name[linked], counts[linked]))
                 a, b = _forest(name[q], ids[node])
                 found.append((a, b, np.zeros(len(a), np.int64)))
-        return pa.table(dict(zip(("a", "b", "links"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
-
-    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    queries = classes.select("id", "embedding", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(blocks)).cast("int").alias("block"), every)
-    targets = graphs.select("shard", "graph", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    found = staged(
-        queries.groupBy("shard", "block").cogroup(targets.groupBy("shard", "block")).applyInArrow(search, "a long, b long, links long")
-    )
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b", "links"])
+
+    # Each partition holds one slice of the queries, behind the graph of one shard.
+    every = lambda parts, name: F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias(name)
+    own_slice = F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(slices)).cast("int").alias("slice")
+    queries = classes.select("id", "embedding", F.lit(0).alias("place"), own_slice, every(shards, "shard"))
+    sent = graphs.select("shard", "place", "piece", every(slices, "slice")).unionByName(queries, allowMissingColumns=True)
+    together = sent.repartitionById(shards * slices, F.col("slice") * shards + F.col("shard")).sortWithinPartitions("place")
+    found = staged(together.select("place", "piece", "id", "embedding").mapInArrow(search, "a long, b long, links long"))
     groups = connected_components(found.where("a != b"), "a", "b")
     counts = found.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     known = (

@@ -17,7 +17,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from funnelcast.llm import fingerprints
+from funnelcast.llm import embedding_duplicates, fingerprints
 from funnelcast.llm.chat import chat_digests, escape, format_chats, unescape
 from funnelcast.llm.embedding_duplicates import audited_beam, near_embeddings
 from funnelcast.llm.fingerprints import compare_with_edits, fingerprints_within, neighbour_counts
@@ -262,7 +262,16 @@ def test_formatted_chats_read_back(spark):
     assert [unescape(t) for t in escape(pa.array(odd)).to_pylist()] == odd
 
 
-def test_near_embeddings_equal_brute_force(spark):
+def test_embeddings_with_repeated_and_missing_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (None, [1.0, 0.0]), (3, [0.0, 1.0])]
+    got = near_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    want = [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (None, 0, None, True)]
+    assert sorted(map(tuple, got), key=str) == want
+
+
+def test_near_embeddings_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "PIECE_BYTES", 100_000)
+    monkeypatch.setattr(embedding_duplicates, "SLICE_VECTORS", 700)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(60, 16))
     vectors = [centres[k % 60] + rng.normal(size=16) * rng.choice([0.0, 0.1, 0.3]) for k in range(2500)]
